@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from candleforge.functions.jsonvalid import (
     decoded_text, field, iso_utc_now, json_boolean, json_double, json_integer, json_string, raw_base64,
 )
+from candleforge.functions.rows import select_where
 from candleforge.functions.timecols import ms_to_ts, utc_date_of_ms
 from candleforge.schemas import TICK_COLUMNS
 
@@ -60,13 +61,12 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Valid ticks with their position and record timestamp (copies not removed)."""
-    return classify_records(records).filter(F.col("outcome") == "tick").select(
-        "partition", "offset", "timestamp", *TICK_COLUMNS
-    )
+    return select_where(classify_records(records), F.col("outcome") == "tick",
+                        ["partition", "offset", "timestamp", *TICK_COLUMNS])
 
 
 def tick_dead_letters(records: DataFrame) -> DataFrame:
-    return classify_records(records).filter(F.col("outcome") != "tick").select(
+    return select_where(classify_records(records), F.col("outcome") != "tick", [
         "partition", "offset",
         F.col("outcome").alias("reason"),
         "error",
@@ -74,7 +74,7 @@ def tick_dead_letters(records: DataFrame) -> DataFrame:
         "topic",
         iso_utc_now().alias("ts_utc"),
         F.col("timestamp").alias("seen_at"),
-    )
+    ])
 
 
 def closed_candles(ticks: DataFrame) -> DataFrame:
