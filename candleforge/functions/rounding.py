@@ -27,6 +27,23 @@ def _split_constant(a: float) -> tuple[float, float]:
     return hi, a - hi
 
 
+def _tie_rounded(v: Column, n: int) -> Column:
+    """Rounded ``v * 10^n`` when that product is exactly halfway in floating point.
+
+    The exact product is ``y + err``; the error term (Dekker's two-product,
+    Veltkamp splitting) says which way the true value lies.
+    """
+    p = float(10**n)
+    ph, pl = _split_constant(p)
+    y = v * F.lit(p)
+    c = v * F.lit(_SPLITTER)
+    vh = c - (c - v)
+    vl = v - vh
+    err = ((vh * F.lit(ph) - y) + vh * F.lit(pl) + vl * F.lit(ph)) + vl * F.lit(pl)
+    fl = F.floor(y).cast("double")
+    return F.when(err > 0, fl + F.lit(1.0)).when(err < 0, fl).otherwise(F.rint(y))
+
+
 def round_half_even(x: Column | str, n: int) -> Column:
     """Correctly rounded half-even rounding of a double to ``n`` decimals."""
     if not 0 <= n <= 15:
@@ -34,19 +51,12 @@ def round_half_even(x: Column | str, n: int) -> Column:
     x = F.col(x) if isinstance(x, str) else x
     x = x.cast("double")
     p = float(10**n)
-    ph, pl = _split_constant(p)
     y = x * F.lit(p)
-    c = x * F.lit(_SPLITTER)
-    xh = c - (c - x)
-    xl = x - xh
-    err = ((xh * F.lit(ph) - y) + xh * F.lit(pl) + xl * F.lit(ph)) + xl * F.lit(pl)
-    fl = F.floor(y).cast("double")
-    tie = (y - fl) == F.lit(0.5)
-    r = (
-        F.when(tie & (err > 0), fl + F.lit(1.0))
-        .when(tie & (err < 0), fl)
-        .otherwise(F.rint(y))
-    )
+    tie = (y - F.floor(y)) == F.lit(0.5)
+    # The exact correction is needed only for floating-point ties, which are
+    # rare; it runs on a one-element array so the expression stays small.
+    exact = F.transform(F.array(x), lambda v: _tie_rounded(v, n)).getItem(0)
+    r = F.when(tie, exact).otherwise(F.rint(y))
     # Values too large to carry decimals are returned unchanged.
     out = F.when(F.abs(y) >= F.lit(4503599627370496.0), x).otherwise(r / F.lit(p))
     return out + F.lit(0.0)

@@ -2,9 +2,10 @@
 
 Each job computes several reports from one shared input and returns them in
 long form: ``report`` (the dataset name), ``exchange``, ``symbol`` and
-``row`` (the report row as JSON text).  The shared candle fact is written
+``row`` (the report row as JSON text).  The deduplicated candles are written
 once to the checkpoint folder (``DataFrame.checkpoint``), so every report
-reads it instead of re-deduplicating bronze.
+reads them instead of re-deduplicating bronze; the candle fact and the mart
+are cheap projections and aggregates of that table.
 """
 
 from __future__ import annotations
@@ -37,12 +38,10 @@ def long_form(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def shared_inputs(spark: SparkSession, data_dir: str, as_of):
-    """The candle fact and the volatility mart, checkpointed once for all reports of a job."""
+    """Staging candles checkpointed once; the fact and the mart every report reads derive from it."""
     checkpoint_root(spark)
     stg = marts.stg(spark, data_dir).checkpoint()
-    fact = gold.fact_candles(stg).checkpoint()
-    mart = marts.mart_from_stg(stg, as_of).checkpoint()
-    return stg, fact, mart
+    return stg, gold.fact_candles(stg), marts.mart_from_stg(stg, as_of)
 
 
 def daily_market_scan(spark: SparkSession, data_dir: str, as_of=AS_OF_DEFAULT) -> DataFrame:
