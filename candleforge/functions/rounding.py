@@ -57,8 +57,9 @@ def round_half_even(x: Column | str, n: int) -> Column:
     # rare; it runs on a one-element array so the expression stays small.
     exact = F.transform(F.array(x), lambda v: _tie_rounded(v, n)).getItem(0)
     r = F.when(tie, exact).otherwise(F.rint(y))
-    # Values too large to carry decimals are returned unchanged.
-    out = F.when(F.abs(y) >= F.lit(4503599627370496.0), x).otherwise(r / F.lit(p))
+    # From 2**52 on, y is an integer already rounded half-even in binary, so
+    # y / p is the answer; from 2**53 on, x itself is the nearest double.
+    out = F.when(F.abs(y) >= F.lit(9007199254740992.0), x).otherwise(r / F.lit(p))
     return out + F.lit(0.0)
 
 

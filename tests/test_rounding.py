@@ -16,7 +16,8 @@ def spark_round(spark, values, n):
 
 
 def test_ties_and_near_ties(spark):
-    values = [0.125, 0.375, 2.5, 3.5, -2.5, 2.675, 1.005, 1.015, 0.0005, 1e-9, -0.0001, 123456.789125, 1e17]
+    values = [0.125, 0.375, 2.5, 3.5, -2.5, 2.675, 1.005, 1.015, 0.0005, 1e-9, -0.0001, 123456.789125, 1e17,
+              450359962.88671875, 900719925.4740993, 1e15 + 0.5]
     for n in (0, 2, 3, 4):
         got = spark_round(spark, values, n)
         assert got == [round(v, n) + 0.0 for v in values]
