@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from candleforge import AS_OF_DEFAULT
 from candleforge.functions.timecols import as_epoch_seconds, ts_lit
+
+DAY = 86_400
+HOUR = 3_600
 from candleforge.operators import analysis, gold, quality, scans, serving, silver
 from candleforge.sources.tables import read_table
 
@@ -18,12 +21,29 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_klines")
 
 
-def stg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.stg_klines(bronze(spark, data_dir))
-
+def stg(spark: SparkSession, data_dir: str, since_s: int | None = None, until_s: int | None = None) -> DataFrame:
+    """Staging candles, optionally only those with ``since_s <= open_time <= until_s`` (epoch seconds).
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.fact_candles(stg(spark, data_dir))
+    The bound is applied to the landed epoch-ms column before deduplication:
+    every version of a candle key shares its truncated second, so whole keys
+    are kept or dropped, and the predicate reaches the Parquet reader, which
+    skips row groups outside the range.
+    """
+    rows = bronze(spark, data_dir)
+    ms = F.col("open_time")
+    if since_s is not None:
+        rows = rows.filter(ms >= F.lit(int(since_s) * 1000))
+    if until_s is not None:
+        rows = rows.filter(ms < F.lit((int(until_s) + 1) * 1000))
+    return silver.stg_klines(rows)
+
+
+def fact(spark: SparkSession, data_dir: str, as_of=None, seconds: int | None = None) -> DataFrame:
+    """The candle fact; with ``as_of`` (and a look-back in ``seconds``) only that time range is read."""
+    if as_of is None:
+        return gold.fact_candles(stg(spark, data_dir))
+    end = as_of_seconds(as_of)
+    return gold.fact_candles(stg(spark, data_dir, None if seconds is None else end - seconds, end))
 
 
 def daily_from_stg(stg_rows: DataFrame, as_of=None) -> DataFrame:
@@ -41,9 +61,11 @@ def as_of_seconds(as_of) -> int:
     return as_epoch_seconds(as_of)
 
 
-def _fact_and_mart(spark, data_dir, as_of):
-    s = stg(spark, data_dir)
-    return gold.fact_candles(s), mart_from_stg(s, as_of)
+def _fact_and_mart(spark, data_dir, as_of, days: int = 30):
+    end = as_of_seconds(as_of)
+    s = stg(spark, data_dir, None, end)
+    recent = s.filter(F.col("open_time") >= ts_lit(end - days * DAY))
+    return gold.fact_candles(recent), mart_from_stg(s, as_of)
 
 
 # -- silver and gold ----------------------------------------------------------
@@ -59,7 +81,7 @@ def stg_klines(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_candles(spark: SparkSession, data_dir: str, as_of=AS_OF_DEFAULT, days: int = 90, interval: str = "1m") -> DataFrame:
     end = as_of_seconds(as_of)
     t = F.col("open_time")
-    return stg(spark, data_dir).filter(
+    return stg(spark, data_dir, end - days * 86_400, end).filter(
         (F.col("interval") == interval) & F.col("exchange").isNotNull() & F.col("symbol").isNotNull()
         & (t >= ts_lit(end - days * 86_400)) & (t <= ts_lit(end))
     ).select("exchange", "symbol", "open_time", "open", "high", "low", "close", "volume")
@@ -107,7 +129,7 @@ def regime_batch_job(spark: SparkSession, data_dir: str, as_of=AS_OF_DEFAULT, da
 # -- research scans -----------------------------------------------------------
 
 def unusual_volume(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    return scans.unusual_volume(fact(spark, data_dir), as_of, days)
+    return scans.unusual_volume(fact(spark, data_dir, as_of, days * DAY), as_of, days)
 
 
 def volatility_scan(spark, data_dir, as_of=AS_OF_DEFAULT):
@@ -119,36 +141,36 @@ def volatility_scan_notebook(spark, data_dir, as_of=AS_OF_DEFAULT):
 
 
 def top_movers(spark, data_dir, as_of=AS_OF_DEFAULT, hours: int = 24):
-    return scans.top_movers(fact(spark, data_dir), as_of, hours)
+    return scans.top_movers(fact(spark, data_dir, as_of, hours * HOUR), as_of, hours)
 
 
 def top_movers_by_symbol(spark, data_dir, as_of=AS_OF_DEFAULT, hours: int = 24):
-    return scans.top_movers_by_symbol(fact(spark, data_dir), as_of, hours)
+    return scans.top_movers_by_symbol(fact(spark, data_dir, as_of, hours * HOUR), as_of, hours)
 
 
 def price_volume_divergence(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 7):
-    return scans.price_volume_divergence(fact(spark, data_dir), as_of, days)
+    return scans.price_volume_divergence(fact(spark, data_dir, as_of, days * DAY), as_of, days)
 
 
 def range_anomalies(spark, data_dir, as_of=AS_OF_DEFAULT, z: float = 3.0, limit: int = 50):
-    return scans.range_anomalies(fact(spark, data_dir), as_of, z, limit)
+    return scans.range_anomalies(fact(spark, data_dir, as_of, 7 * DAY), as_of, z, limit)
 
 
 def regime_summary(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    f, m = _fact_and_mart(spark, data_dir, as_of)
+    f, m = _fact_and_mart(spark, data_dir, as_of, days)
     return scans.regime_summary(f, m, as_of, days)
 
 
 def long_wicks(spark, data_dir, as_of=AS_OF_DEFAULT, ratio: float = 2.0, limit: int = 50):
-    return scans.long_wicks(fact(spark, data_dir), as_of, ratio, limit)
+    return scans.long_wicks(fact(spark, data_dir, as_of, DAY), as_of, ratio, limit)
 
 
 def active_symbols(spark, data_dir, as_of=AS_OF_DEFAULT):
-    return scans.active_symbols(fact(spark, data_dir), as_of)
+    return scans.active_symbols(fact(spark, data_dir, as_of, DAY), as_of)
 
 
 def breakout_candidates(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30, near: float = 0.005):
-    return scans.breakout_candidates(fact(spark, data_dir), as_of, days, near)
+    return scans.breakout_candidates(fact(spark, data_dir, as_of, days * DAY), as_of, days, near)
 
 
 def data_health(spark, data_dir, as_of=AS_OF_DEFAULT):
@@ -158,11 +180,11 @@ def data_health(spark, data_dir, as_of=AS_OF_DEFAULT):
 # -- notebook analyses --------------------------------------------------------
 
 def hourly_quote_volume(spark, data_dir, as_of=AS_OF_DEFAULT):
-    return analysis.hourly_quote_volume(fact(spark, data_dir), as_of)
+    return analysis.hourly_quote_volume(fact(spark, data_dir, as_of, DAY), as_of)
 
 
 def regime_map(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    f, m = _fact_and_mart(spark, data_dir, as_of)
+    f, m = _fact_and_mart(spark, data_dir, as_of, days)
     return analysis.regime_map(f, m, as_of, days)
 
 
@@ -171,36 +193,36 @@ def volatility_timeline(spark, data_dir):
 
 
 def candle_stats(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    return analysis.candle_stats(fact(spark, data_dir), as_of, days)
+    return analysis.candle_stats(fact(spark, data_dir, as_of, days * DAY), as_of, days)
 
 
 def return_histogram(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30, bins: int = 100, clip: float = 5.0):
-    return analysis.return_histogram(fact(spark, data_dir), as_of, days, bins, clip)
+    return analysis.return_histogram(fact(spark, data_dir, as_of, days * DAY), as_of, days, bins, clip)
 
 
 def intraday_volume_profile(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    return analysis.intraday_volume_profile(fact(spark, data_dir), as_of, days)
+    return analysis.intraday_volume_profile(fact(spark, data_dir, as_of, days * DAY), as_of, days)
 
 
 def rebased_performance(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    return analysis.rebased_performance(fact(spark, data_dir), as_of, days)
+    return analysis.rebased_performance(fact(spark, data_dir, as_of, days * DAY), as_of, days)
 
 
 def return_correlation(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    return analysis.return_correlation(fact(spark, data_dir), as_of, days)
+    return analysis.return_correlation(fact(spark, data_dir, as_of, days * DAY), as_of, days)
 
 
 def volume_dominance(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    return analysis.volume_dominance(fact(spark, data_dir), as_of, days)
+    return analysis.volume_dominance(fact(spark, data_dir, as_of, days * DAY), as_of, days)
 
 
 def risk_return(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    f, m = _fact_and_mart(spark, data_dir, as_of)
+    f, m = _fact_and_mart(spark, data_dir, as_of, days)
     return analysis.risk_return(f, m, as_of, days)
 
 
 def bull_bear_ratio(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):
-    return analysis.bull_bear_ratio(fact(spark, data_dir), as_of, days)
+    return analysis.bull_bear_ratio(fact(spark, data_dir, as_of, days * DAY), as_of, days)
 
 
 # -- dashboard ----------------------------------------------------------------
