@@ -205,7 +205,7 @@ def trend_and_vol(fact: DataFrame, mart: DataFrame, as_of, days: int = 30) -> Da
     return trend.join(latest_mart_rows(mart), SERIES, "inner")
 
 
-def _three_band(v: Column, t: Column, prefix: str, band: float, up: str, down: str, flat: str) -> Column:
+def _three_band(t: Column, prefix: str, band: float, up: str, down: str, flat: str) -> Column:
     return (
         F.when(t > F.lit(band), F.lit(f"{prefix}{up}"))
         .when(t < F.lit(-band), F.lit(f"{prefix}{down}"))
@@ -218,9 +218,9 @@ def regime_summary(fact: DataFrame, mart: DataFrame, as_of, days: int = 30) -> D
     v, t = F.col("realized_vol_30d"), F.col("trend")
     labels = ("_uptrend", "_downtrend", "_sideways")
     regime = (
-        F.when(v > F.lit(0.6), _three_band(v, t, "high_vol", 10, *labels))
-        .when(v < F.lit(0.2), _three_band(v, t, "low_vol", 5, *labels))
-        .otherwise(_three_band(v, t, "mid_vol", 10, *labels))
+        F.when(v > F.lit(0.6), _three_band(t, "high_vol", 10, *labels))
+        .when(v < F.lit(0.2), _three_band(t, "low_vol", 5, *labels))
+        .otherwise(_three_band(t, "mid_vol", 10, *labels))
     )
     return tv.select(
         *SERIES,

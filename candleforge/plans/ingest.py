@@ -21,7 +21,7 @@ from candleforge.sources.tables import read_table
 SILVER_STORED = T.StructType(list(schemas.SILVER_KLINES.fields) + [T.StructField("_source_file", T.StringType())])
 
 
-def _pages(spark, data_dir, since_ms=None, until_ms=None) -> DataFrame:
+def _pages(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "kline_pages")
 
 
@@ -132,6 +132,7 @@ def backfill(
         [F.col(f"s.{c}").eqNullSafe(F.col(f"k.{c}")) for c in silver.CANDLE_KEY],
         "left_semi",
     )
+    rows.unpersist()
     return {"failed_pages": pages.failed_pages(_pages(spark, data_dir)), "silver": merged, "silver_path": silver_path}
 
 
@@ -194,6 +195,7 @@ def coin_metadata_load(spark: SparkSession, data_dir: str, top: int = 100) -> Da
     coins = pages.top_coins(read_table(spark, data_dir, "coin_pages"), top).cache()
     lake.append_table(shape.coin_bronze_rows(coins).withColumn("source_part", F.col("source")), root + "/bronze", ["source_part", "_partition_date"])
     lake.append_table(shape.coin_silver_rows(coins).withColumn("snapshot_part", F.col("snapshot_date")), root + "/silver", ["source", "snapshot_part"])
+    coins.unpersist()
     stored = spark.read.parquet(root + "/silver").drop("snapshot_part")
     cols = ["source", "coin_id", "symbol", "name", "market_cap_rank", "category", "coingecko_id", "snapshot_date", "ingested_at"]
     return silver.latest_version_rows(stored.select(*cols), ["coin_id", "snapshot_date"], ["ingested_at"])

@@ -258,18 +258,21 @@ def not_null_checks(spark, data_dir):
     )
 
 
-def gate_checks(spark, data_dir, as_of=AS_OF_DEFAULT) -> list[quality.Check]:
+def gate_checks(stg_rows: DataFrame, as_of=AS_OF_DEFAULT) -> list[quality.Check]:
     """The daily gate's checks in order: freshness, model tests, row counts."""
-    s = stg(spark, data_dir).cache()
-    models = {"stg_klines": s, "fact_candles": gold.fact_candles(s), "mart_volatility": mart_from_stg(s)}
+    models = {"stg_klines": stg_rows, "fact_candles": gold.fact_candles(stg_rows), "mart_volatility": mart_from_stg(stg_rows)}
     return [
-        quality.Check("freshness", lambda: quality.stale_symbols(s, as_of)),
-        quality.Check("accepted_values", lambda: quality.accepted_values(s, models["fact_candles"])),
+        quality.Check("freshness", lambda: quality.stale_symbols(stg_rows, as_of)),
+        quality.Check("accepted_values", lambda: quality.accepted_values(stg_rows, models["fact_candles"])),
         quality.Check("not_null", lambda: quality.not_null_checks(models).filter(F.col("null_rows") > 0)),
-        quality.Check("row_count", lambda: quality.thin_symbols(s, as_of)),
+        quality.Check("row_count", lambda: quality.thin_symbols(stg_rows, as_of)),
     ]
 
 
 def quality_gate(spark, data_dir, as_of=AS_OF_DEFAULT, raise_on_failure: bool = False):
     """The gate's report; pass ``raise_on_failure=True`` to stop with the offending rows."""
-    return quality.quality_gate(spark, gate_checks(spark, data_dir, as_of), raise_on_failure=raise_on_failure)
+    s = stg(spark, data_dir).persist()
+    try:
+        return quality.quality_gate(spark, gate_checks(s, as_of), raise_on_failure=raise_on_failure)
+    finally:
+        s.unpersist()
