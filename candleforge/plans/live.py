@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candleforge import AS_OF_DEFAULT, schemas
 from candleforge.functions.timecols import as_epoch_seconds, ts_lit
@@ -166,7 +167,8 @@ def expire_signals(spark: SparkSession, path: str, as_of, days: int, staging_roo
     """Retention on the signals table (partitioned by detected_date / batch id)."""
     from candleforge.streaming.consumer import SIGNALS_SCHEMA
     cutoff = ts_lit(as_epoch_seconds(as_of))
-    stored = lake.read_or_empty(spark, path, SIGNALS_SCHEMA.add("_batch_id", "long"))
+    stored_schema = T.StructType([*SIGNALS_SCHEMA.fields, T.StructField("_batch_id", T.LongType())])
+    stored = lake.read_or_empty(spark, path, stored_schema)
     first_kept_day = (as_epoch_seconds(as_of) - days * 86_400) // 86_400
     touched = stored.filter(F.unix_date(F.col("detected_date")) <= F.lit(first_kept_day))
     kept = sig.expire(touched, cutoff, days)

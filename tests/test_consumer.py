@@ -61,3 +61,18 @@ def test_flush_failures_are_dead_lettered(spark, scratch):
     dead = consumer.dead_letter_table().filter(F.col("reason") == "flush_failed_exhausted").collect()
     assert sorted(r["offset"] for r in dead) == [0, 1, 2]
     assert all("3 attempts" in r["error"] for r in dead)
+
+
+def test_signal_expiry_drops_old_signals(spark, data_root):
+    from datetime import datetime, timedelta
+
+    from candleforge.plans import live
+
+    d = os.path.join(data_root, "sf0.01")
+    as_of = "2026-12-04 00:00:00"
+    kept = live.signal_expiry(spark, d, as_of=as_of)
+    everything = live.stream_signals(spark, d)
+    cutoff = datetime(2026, 12, 4) - timedelta(days=7)
+    want = everything.filter(F.col("detected_at") > F.lit(cutoff))
+    assert 0 < kept.count() < everything.count()
+    assert kept.exceptAll(want).count() == 0 and want.exceptAll(kept).count() == 0
