@@ -29,11 +29,16 @@ def recent_candles(fact: DataFrame, as_of, seconds: int, interval: str = "1m") -
     )
 
 
+def present(df: DataFrame, ordered: bool, *order) -> DataFrame:
+    """Sort for presentation, or leave unsorted when the caller combines results (a sort is a shuffle)."""
+    return df.orderBy(*order) if ordered else df
+
+
 def pct_change(first: Column, last: Column) -> Column:
     return F.try_divide(last - first, first) * F.lit(100.0)
 
 
-def unusual_volume(fact: DataFrame, as_of, days: int = 30, min_z: float | None = None) -> DataFrame:
+def unusual_volume(fact: DataFrame, as_of, days: int = 30, min_z: float | None = None, ordered: bool = True) -> DataFrame:
     hourly = recent_candles(fact, as_of, days * DAY).groupBy(*SERIES, utc_hour(F.col("open_time")).alias("hour")).agg(
         F.sum("volume").alias("vol"), F.sum("quote_volume").alias("quote_vol")
     )
@@ -54,20 +59,21 @@ def unusual_volume(fact: DataFrame, as_of, days: int = 30, min_z: float | None =
     )
     if min_z is not None:
         out = out.filter(F.col("_z") > F.lit(min_z))
-    return out.orderBy(F.col("_z").desc_nulls_last(), *SERIES).drop("_z")
+    return present(out, ordered, F.col("_z").desc_nulls_last(), *SERIES).drop("_z")
 
 
-def volatility_scan(mart: DataFrame) -> DataFrame:
+def volatility_scan(mart: DataFrame, ordered: bool = True) -> DataFrame:
     latest = latest_mart_rows(mart)
     v7, v30 = F.col("realized_vol_7d"), F.col("realized_vol_30d")
-    return latest.select(
+    out = latest.select(
         *SERIES,
         rnd(v7 * F.lit(100.0), 2).alias("vol_7d_pct"),
         rnd(v30 * F.lit(100.0), 2).alias("vol_30d_pct"),
         rnd(F.try_divide(v7, v30), 2).alias("vol_ratio"),
         rnd("avg_true_range", 4).alias("atr_14d"),
         F.col("window_start").alias("as_of_date"),
-    ).orderBy(F.col("vol_7d_pct").desc_nulls_last(), *SERIES)
+    )
+    return present(out, ordered, F.col("vol_7d_pct").desc_nulls_last(), *SERIES)
 
 
 def volatility_scan_notebook(mart: DataFrame) -> DataFrame:
@@ -94,10 +100,10 @@ def _window_summary(candles: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def top_movers(fact: DataFrame, as_of, hours: int = 24) -> DataFrame:
+def top_movers(fact: DataFrame, as_of, hours: int = 24, ordered: bool = True) -> DataFrame:
     s = _window_summary(recent_candles(fact, as_of, hours * HOUR), SERIES)
     change = pct_change(F.col("first_open"), F.col("last_close"))
-    return s.select(
+    out = s.select(
         *SERIES,
         rnd("first_open", 4).alias("open_24h"),
         rnd("last_close", 4).alias("close_24h"),
@@ -107,7 +113,8 @@ def top_movers(fact: DataFrame, as_of, hours: int = 24) -> DataFrame:
         rnd("volume", 0).alias("volume_24h"),
         rnd("quote_volume", 0).alias("quote_volume_24h"),
         F.abs(change).alias("_abs"),
-    ).orderBy(F.col("_abs").desc_nulls_last(), *SERIES).drop("_abs")
+    )
+    return present(out, ordered, F.col("_abs").desc_nulls_last(), *SERIES).drop("_abs")
 
 
 def top_movers_by_symbol(fact: DataFrame, as_of, hours: int = 24) -> DataFrame:
@@ -134,7 +141,7 @@ def top_movers_by_symbol(fact: DataFrame, as_of, hours: int = 24) -> DataFrame:
     ).orderBy(F.col("_abs").desc_nulls_last(), "symbol").drop("_abs")
 
 
-def price_volume_divergence(fact: DataFrame, as_of, days: int = 7) -> DataFrame:
+def price_volume_divergence(fact: DataFrame, as_of, days: int = 7, ordered: bool = True) -> DataFrame:
     hourly = hourly_candles(recent_candles(fact, as_of, days * DAY))
     move = pct_change(F.col("open"), F.col("close"))
     per_market = Window.partitionBy(*SERIES)
@@ -150,7 +157,7 @@ def price_volume_divergence(fact: DataFrame, as_of, days: int = 7) -> DataFrame:
         F.when((am < F.lit(0.3) * F.col("avg_move")) & (z > F.lit(1.5)), F.lit("high_vol_low_move"))
         .when((am > F.lit(2.0) * F.col("avg_move")) & (z < F.lit(-0.5)), F.lit("high_move_low_vol"))
     )
-    return (
+    out = (
         scored.withColumn("divergence_type", kind)
         .filter(F.col("divergence_type").isNotNull())
         .select(
@@ -162,9 +169,8 @@ def price_volume_divergence(fact: DataFrame, as_of, days: int = 7) -> DataFrame:
             "divergence_type",
             F.abs(z).alias("_absz"),
         )
-        .orderBy(F.col("hour").desc(), F.col("_absz").desc_nulls_last(), *SERIES)
-        .drop("_absz")
     )
+    return present(out, ordered, F.col("hour").desc(), F.col("_absz").desc_nulls_last(), *SERIES).drop("_absz")
 
 
 def range_anomalies(fact: DataFrame, as_of, z: float = 3.0, limit: int = 50) -> DataFrame:
@@ -213,7 +219,7 @@ def _three_band(t: Column, prefix: str, band: float, up: str, down: str, flat: s
     )
 
 
-def regime_summary(fact: DataFrame, mart: DataFrame, as_of, days: int = 30) -> DataFrame:
+def regime_summary(fact: DataFrame, mart: DataFrame, as_of, days: int = 30, ordered: bool = True) -> DataFrame:
     tv = trend_and_vol(fact, mart, as_of, days)
     v, t = F.col("realized_vol_30d"), F.col("trend")
     labels = ("_uptrend", "_downtrend", "_sideways")
@@ -222,13 +228,14 @@ def regime_summary(fact: DataFrame, mart: DataFrame, as_of, days: int = 30) -> D
         .when(v < F.lit(0.2), _three_band(t, "low_vol", 5, *labels))
         .otherwise(_three_band(t, "mid_vol", 10, *labels))
     )
-    return tv.select(
+    out = tv.select(
         *SERIES,
         rnd(v * F.lit(100.0), 1).alias("vol_30d_pct"),
         rnd(t, 1).alias("trend_30d_pct"),
         F.col("avg_true_range").alias("atr"),
         regime.alias("regime"),
-    ).orderBy(F.col("vol_30d_pct").desc_nulls_last(), *SERIES)
+    )
+    return present(out, ordered, F.col("vol_30d_pct").desc_nulls_last(), *SERIES)
 
 
 def long_wicks(fact: DataFrame, as_of, ratio: float = 2.0, limit: int = 50) -> DataFrame:
@@ -263,7 +270,7 @@ def long_wicks(fact: DataFrame, as_of, ratio: float = 2.0, limit: int = 50) -> D
     )
 
 
-def active_symbols(fact: DataFrame, as_of, hours: tuple[int, ...] = (1, 4, 24)) -> DataFrame:
+def active_symbols(fact: DataFrame, as_of, hours: tuple[int, ...] = (1, 4, 24), ordered: bool = True) -> DataFrame:
     """Activity over several horizons in one aggregate (conditional sums and first/last picks)."""
     end = as_epoch_seconds(as_of)
     t = F.col("open_time")
@@ -285,10 +292,10 @@ def active_symbols(fact: DataFrame, as_of, hours: tuple[int, ...] = (1, 4, 24))
             cols.append(rnd(f"q{n}", 0).alias(f"qvol_{n}h"))
         cols.append(rnd(pct_change(F.col(f"o{n}"), F.col(f"c{n}")), 2).alias(f"move_pct_{n}h"))
     cols.append(rnd(f"q{max(hours)}", 0).alias(f"qvol_{max(hours)}h"))
-    return s.select(*cols).orderBy(F.col(f"qvol_{max(hours)}h").desc(), *SERIES)
+    return present(s.select(*cols), ordered, F.col(f"qvol_{max(hours)}h").desc(), *SERIES)
 
 
-def breakout_candidates(fact: DataFrame, as_of, days: int = 30, near: float = 0.005) -> DataFrame:
+def breakout_candidates(fact: DataFrame, as_of, days: int = 30, near: float = 0.005, ordered: bool = True) -> DataFrame:
     daily = daily_candles(recent_candles(fact, as_of, days * DAY))
     d = F.col("trade_date")
     s = daily.groupBy(*SERIES).agg(
@@ -308,7 +315,7 @@ def breakout_candidates(fact: DataFrame, as_of, days: int = 30, near: float = 0.
         .when(dl < F.lit(near), F.lit("near_low"))
         .otherwise(F.lit("mid_range"))
     )
-    return s.select(
+    out = s.select(
         *SERIES,
         rnd(last, 4).alias("last_close"),
         rnd(hi, 4).alias("high_30d"),
@@ -318,7 +325,8 @@ def breakout_candidates(fact: DataFrame, as_of, days: int = 30, near: float = 0.
         rnd(vr, 2).alias("vol_vs_avg"),
         setup.alias("setup"),
         (dh * F.lit(100.0)).alias("_dh"),
-    ).orderBy("setup", F.col("_dh").asc_nulls_last(), *SERIES).drop("_dh")
+    )
+    return present(out, ordered, "setup", F.col("_dh").asc_nulls_last(), *SERIES).drop("_dh")
 
 
 # Expected candles per 30 days for the intervals whose completeness is reported.

@@ -80,15 +80,15 @@ def research_scan_suite(spark: SparkSession, data_dir: str, as_of=AS_OF_DEFAULT)
     """The ten saved research scans at one ``as_of`` over one shared candle fact."""
     stg, fact, mart = shared_inputs(spark, data_dir, as_of)
     return long_form({
-        "unusual_volume": scans.unusual_volume(fact, as_of),
-        "volatility_scan": scans.volatility_scan(mart),
-        "top_movers": scans.top_movers(fact, as_of),
-        "price_volume_divergence": scans.price_volume_divergence(fact, as_of),
+        "unusual_volume": scans.unusual_volume(fact, as_of, ordered=False),
+        "volatility_scan": scans.volatility_scan(mart, ordered=False),
+        "top_movers": scans.top_movers(fact, as_of, ordered=False),
+        "price_volume_divergence": scans.price_volume_divergence(fact, as_of, ordered=False),
         "range_anomalies": scans.range_anomalies(fact, as_of),
-        "regime_summary": scans.regime_summary(fact, mart, as_of),
+        "regime_summary": scans.regime_summary(fact, mart, as_of, ordered=False),
         "long_wicks": scans.long_wicks(fact, as_of),
-        "active_symbols": scans.active_symbols(fact, as_of),
-        "breakout_candidates": scans.breakout_candidates(fact, as_of),
+        "active_symbols": scans.active_symbols(fact, as_of, ordered=False),
+        "breakout_candidates": scans.breakout_candidates(fact, as_of, ordered=False),
         "data_health": scans.data_health(stg, as_of),
     })
 
