@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: What parts words: space and the characters 0x09-0x0D.
-BLANKS = r"[\x20\x09-\x0D]+"
+#: These part words, as does the space.
+BLANKS = "\t\n\x0b\x0c\r"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -18,8 +18,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words(text: Column) -> Column:
     """The words of a text; none for null."""
-    found = F.split(F.coalesce(text, F.lit("")), BLANKS)
-    return let(found, lambda w: F.filter(w, lambda x: x != ""))
+    spaced = F.translate(F.coalesce(text, F.lit("")), BLANKS, " " * len(BLANKS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def shifted(array: Column, by: int) -> Column:

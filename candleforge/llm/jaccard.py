@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candleforge.llm.components import connected_components
 from candleforge.llm.shingles import shingle_sets
-from candleforge.llm.tables import read_table, small_side, stored
+from candleforge.llm.tables import read_table, small_side, stored, without
 
 #: Shingles found in this many documents or more count as equally frequent, which bounds what a task holds of each.
 FREQUENT = 4096
@@ -241,5 +241,4 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with one document of each near-duplicate class, the one with the smallest doc_id."""
-    copies = near_classes(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return without(docs, near_classes(docs).where("doc_id != component_id"))

@@ -26,3 +26,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow table for broadcast if its counted ``rows`` allow it; else Spark joins by shuffle."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``ids``; the texts stay where they are if ``ids`` is small."""
+    ids = stored(ids.select("doc_id").distinct(), "left-out")
+    return docs.join(small_side(ids, ids.count()), "doc_id", "left_anti").select(*docs.columns)

@@ -167,6 +167,5 @@ def judge_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without those predicted to be toxic; learns from the labels that aren't held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    scored = score_toxicity(docs.select("doc_id", "text"), labels)
-    toxic = scored.where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    weights, cutoff = learn_insults(docs, labels)
+    return docs.where(toxicity_scorer(weights)("text") < cutoff)
