@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ MARK = "\u2581"
 MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words and pairs of pieces that a task remembers.
 REMEMBERED = 400_000
+#: Texts whose words are walked through at once.
+BATCH = 1024
 
 
 @dataclass
@@ -74,34 +77,39 @@ class Pieces:
                 return found
             i, j = (i + 1, j) if a <= b else (i, j + 1)
 
-    def piece_ids(self, piece: str) -> list[int]:
+    def piece_ids(self, piece: str) -> tuple[int, ...]:
         known = self.ids.get(piece)
-        return [known] if known is not None else [self.bytes_at + b for b in piece.encode("utf-8", "replace")]
+        return (known,) if known is not None else tuple(self.bytes_at + b for b in piece.encode("utf-8", "replace"))
 
-    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
-        """The ids of distinct words, by one walk through their trie."""
-        found: dict[str, list[int]] = {}
-        before, lasts = "", [""]
+    def encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        """The ids of distinct words, by one walk through their trie.
+
+        ``lasts`` and ``coded`` hold the last piece and all ids after each character of the current path.
+        """
+        found: dict[str, tuple[int, ...]] = {}
+        before, lasts, coded = "", [""], [()]
         whole, tails, fits = self.whole, self.tails, self.fits
         for word in sorted(words):
-            same = len(os.path.commonprefix((before, word)))
-            del lasts[same + 1 :]
+            same = 0
+            for a, b in zip(before, word, strict=False):
+                if a != b:
+                    break
+                same += 1
+            del lasts[same + 1 :], coded[same + 1 :]
             for end in range(same + 1, len(word) + 1):
                 for start in range(end - 1, -1, -1):
                     piece = word[start:end]
                     if piece in whole or start == end - 1:
                         pair = lasts[start], piece
-                        if not start or (fits[pair] if pair in fits else self.may_follow(*pair)):
+                        if (fit := fits.get(pair)) is None:
+                            fit = not start or self.may_follow(*pair)
+                        if fit:
                             lasts.append(piece)
+                            coded.append(coded[start] + self.piece_ids(piece))
                             break
                     elif piece not in tails:
                         raise ValueError(f"no segmentation of {word!r}")
-            ids: list[list[int]] = []
-            end = len(word)
-            while end:
-                ids.append(self.piece_ids(lasts[end]))
-                end -= len(lasts[end])
-            found[word] = [i for part in reversed(ids) for i in part]
+            found[word] = coded[-1]
             before = word
         return found
 
@@ -127,21 +135,21 @@ def encoder(pieces: Pieces) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, tuple[int, ...]] = {}
         for texts in batches:
             yield _encoded(texts, pieces, known)
 
     return encode
 
 
-def _encoded(texts: pd.Series, pieces: Pieces, known: dict[str, list[int]]) -> pd.Series:
+def _encoded(texts: pd.Series, pieces: Pieces, known: dict[str, tuple[int, ...]]) -> pd.Series:
     out = []
-    for k in range(0, len(texts), 256):
-        words = [marked_words(text or "") for text in texts.iloc[k : k + 256]]
+    for k in range(0, len(texts), BATCH):
+        words = [marked_words(text or "") for text in texts.iloc[k : k + BATCH]]
         if len(known) > REMEMBERED:
             known.clear()
         known.update(pieces.encode_words([w for w in set().union(*words) if w not in known]))
-        out += [np.array([i for w in row for i in known[w]], np.int32) for row in words]
+        out += [np.fromiter(chain.from_iterable(map(known.__getitem__, row)), np.int32) for row in words]
     return pd.Series(out, dtype="object")
 
 
