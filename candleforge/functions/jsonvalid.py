@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FLOAT_TYPES = ("FLOAT", "DOUBLE")
+#: Text that states a number; a cast alone also takes suffixes such as ``12d``.
+NUMERIC = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def field(v: Column, path: str) -> Column:
@@ -40,7 +42,7 @@ def json_double(v: Column, allow_string: bool = False) -> Column:
     """A JSON number (or, with ``allow_string``, a numeric string) as a double, else NULL."""
     ok = is_number(v)
     if allow_string:
-        ok = ok | (json_type(v) == "STRING")
+        ok = ok | ((json_type(v) == "STRING") & F.try_variant_get(v, "$", "string").rlike(NUMERIC))
     return F.when(ok, F.try_variant_get(v, "$", "double"))
 
 

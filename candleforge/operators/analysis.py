@@ -157,8 +157,12 @@ def return_correlation(fact: DataFrame, as_of, days: int = 30, block_size: int =
         "exchange", F.col("symbol").alias("symbol_b"), F.col("r").alias("rb"), F.col("blk").alias("blk_b"),
         F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("blk_a"),
     )
-    pairs = left.join(right, ["exchange", "blk_a", "blk_b"], "inner")
-    return pairs.select("exchange", "symbol_a", "symbol_b", _pearson(F.col("ra"), F.col("rb")).alias("correlation"))
+    pairs = left.join(right, ["exchange", "blk_a", "blk_b"], "inner").filter("symbol_a <= symbol_b")
+    once = pairs.select("exchange", "symbol_a", "symbol_b", _pearson(F.col("ra"), F.col("rb")).alias("correlation"))
+    mirrored = once.filter("symbol_a < symbol_b").select(
+        "exchange", F.col("symbol_b").alias("symbol_a"), F.col("symbol_a").alias("symbol_b"), "correlation"
+    )
+    return once.unionByName(mirrored)
 
 
 def _pearson(a, b):
@@ -171,7 +175,8 @@ def _pearson(a, b):
     sxy = F.aggregate(F.zip_with(da, db, lambda x, y: x * y), zero, lambda acc, x: acc + x)
     sxx = F.aggregate(da, zero, lambda acc, x: acc + x * x)
     syy = F.aggregate(db, zero, lambda acc, x: acc + x * x)
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    varies = (F.array_min(a) < F.array_max(a)) & (F.array_min(b) < F.array_max(b))
+    return F.when((n >= 2) & varies & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
 def volume_dominance(fact: DataFrame, as_of, days: int = 30) -> DataFrame:

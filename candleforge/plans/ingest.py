@@ -18,7 +18,9 @@ from candleforge.session import new_work_dir
 from candleforge.sources import lake, pages
 from candleforge.sources.tables import read_table
 
-SILVER_STORED = T.StructType(list(schemas.SILVER_KLINES.fields) + [T.StructField("_source_file", T.StringType())])
+SILVER_STORED = T.StructType(list(schemas.SILVER_KLINES.fields) + [T.StructField("_source_file", T.StringType()), T.StructField("_origin", T.IntegerType())])
+#: Where a stored version came from: on equal ingest times a landed version ranks above one from a page.
+LANDED, FROM_PAGE = 1, 0
 
 
 def _pages(spark, data_dir) -> DataFrame:
@@ -75,15 +77,15 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_silver(spark, bronze_rows: DataFrame, path: str) -> None:
     """Write the deduplicated silver of ``bronze_rows`` (with its source file) as a new table."""
     versions = shape.silver_versions(bronze_rows)
-    stg = silver.latest_version_with_source(versions)
+    stg = silver.latest_version_with_source(versions).withColumn("_origin", F.lit(LANDED))
     lake.create_table(stg.select(*[f.name for f in SILVER_STORED.fields]), path, ["_partition_date"])
 
 
-def upsert_silver(spark: SparkSession, silver_path: str, updates: DataFrame, staging_root: str, origin_rank: bool = True) -> None:
+def upsert_silver(spark: SparkSession, silver_path: str, updates: DataFrame, staging_root: str) -> None:
     """Merge silver-typed versions (with ``_source_file``) into stored silver on the candle key."""
     lake.merge_partitions(
-        spark, silver_path, SILVER_STORED, updates, silver.CANDLE_KEY, silver.version_order(),
-        "_partition_date", staging_root, origin_rank=origin_rank,
+        spark, silver_path, SILVER_STORED, updates.withColumn("_origin", F.lit(FROM_PAGE)), silver.CANDLE_KEY,
+        silver.version_order("_origin"), "_partition_date", staging_root,
     )
 
 
@@ -112,14 +114,14 @@ def backfill(
     """Load landed candle pages for ``[since_ms, until_ms)`` into the lake, bronze and silver.
 
     Steps: parse pages (unparseable pages are reported, not loaded), resolve
-    symbols, shape bronze rows stamped with their fetch time, replace the
-    touched lake days, append bronze, upsert silver on the candle key.  Every
+    symbols, shape bronze rows stamped with their fetch time, merge them into
+    the touched lake days, append bronze, upsert silver on the candle key.  Every
     market is processed in the same job, so a bad page or unknown symbol only
     affects its own rows.  Returns the failed pages and the silver rows of the
     loaded keys.
     """
     rows = _bronze_from_pages(spark, data_dir, since_ms, until_ms).cache()
-    lake.lake_write(rows, work_dir + "/lake")
+    lake.lake_merge(rows, work_dir + "/lake", work_dir + "/_staging")
     lake.append_table(shape.bronze_columns(rows), work_dir + "/bronze", ["_partition_date"])
     if silver_path is None:
         silver_path = work_dir + "/silver"
@@ -133,7 +135,14 @@ def backfill(
         "left_semi",
     )
     rows.unpersist()
-    return {"failed_pages": pages.failed_pages(_pages(spark, data_dir)), "silver": merged, "silver_path": silver_path}
+    pages.failed_pages(_pages(spark, data_dir)).write.mode("overwrite").parquet(work_dir + "/failed_pages")
+    failed = spark.read.parquet(work_dir + "/failed_pages")
+    return {"failed_pages": failed, "silver": merged, "silver_path": silver_path}
+
+
+def backfill_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed pages that no candle could be loaded from, and why."""
+    return pages.failed_pages(_pages(spark, data_dir))
 
 
 def backfill_load(spark: SparkSession, data_dir: str, since_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
@@ -150,25 +159,29 @@ def daily_refresh(
 ) -> DataFrame:
     """Daily job: incremental backfill of ``[since_ms, until_ms)``, rebuild the models, run the data tests.
 
-    Returns the rebuilt candle fact.  The model tests (accepted values and
-    not-null) run after the rebuild; with ``stop_on_test_failure`` the first
-    failing test raises, and nothing after it runs.
+    Stores ``fact_candles``, ``mart_volatility``, ``dim_coin`` and the report of
+    the data tests in the run's folder and returns the stored fact.  The tests
+    (accepted values, then not-null) run last; after the first failure no other
+    test runs, and with ``stop_on_test_failure`` the job raises.
     """
     work = new_work_dir(spark, "daily")
     out = backfill(spark, data_dir, work, since_ms, until_ms)
     stg = read_silver(spark, out["silver_path"])
-    fact = gold.fact_candles(stg)
-    mart = marts.mart_from_stg(stg)
-    coins = coin_snapshots(spark, data_dir)
-    dim = gold.dim_coin(coins)
+
+    def stored(model: DataFrame, name: str) -> DataFrame:
+        model.write.parquet(f"{work}/{name}")
+        return spark.read.schema(model.schema).parquet(f"{work}/{name}")
+
+    fact = stored(gold.fact_candles(stg), "fact_candles")
+    mart = stored(marts.mart_from_stg(stg), "mart_volatility")
+    stored(gold.dim_coin(coin_snapshots(spark, data_dir)), "dim_coin")
     checks = [
         quality.Check("accepted_values", lambda: quality.accepted_values(stg, fact)),
         quality.Check("not_null", lambda: quality.not_null_checks(
             {"stg_klines": stg, "fact_candles": fact, "mart_volatility": mart}).filter(F.col("null_rows") > 0)),
     ]
     report = quality.quality_gate(spark, checks, raise_on_failure=stop_on_test_failure)
-    report.collect()
-    dim.count()
+    stored(report, "test_report")
     return fact
 
 

@@ -7,6 +7,8 @@ folder under ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,11 @@ def stream_symbol_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fr.publish_records(frame_parse_ticks(spark, data_dir))
+    """The topic records that the producer has written to its sink, one per frame_id."""
+    producer = TickProducer(spark, new_work_dir(spark, "publish"))
+    producer.start(read_stream(spark, data_dir, "ws_frames"), available_now=True)
+    records = producer.published().dropDuplicates(["frame_id"])
+    return records.select("frame_id", F.col("key").alias("key_text"), F.col("value").alias("value_json"))
 
 
 def tick_producer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,31 +170,26 @@ def signal_expiry(spark: SparkSession, data_dir: str, as_of=AS_OF_DEFAULT, days:
 
 
 def expire_signals(spark: SparkSession, path: str, as_of, days: int, staging_root: str) -> None:
-    """Retention on the signals table (partitioned by detected_date / batch id)."""
+    """Retention on the signals table, partitioned by day first.
+
+    Days before the limit are removed whole.  The day that the limit falls in is
+    staged with what it keeps, removed, and written back.
+    """
     from candleforge.streaming.consumer import SIGNALS_SCHEMA
-    cutoff = ts_lit(as_epoch_seconds(as_of))
-    stored_schema = T.StructType([*SIGNALS_SCHEMA.fields, T.StructField("_batch_id", T.LongType())])
-    stored = lake.read_or_empty(spark, path, stored_schema)
+    keys = [T.StructField("_run", T.StringType()), T.StructField("_batch_id", T.LongType())]
+    stored = lake.read_or_empty(spark, path, T.StructType([*SIGNALS_SCHEMA.fields, *keys]))
     first_kept_day = (as_epoch_seconds(as_of) - days * 86_400) // 86_400
     touched = stored.filter(F.unix_date(F.col("detected_date")) <= F.lit(first_kept_day))
-    kept = sig.expire(touched, cutoff, days)
-    staged = staging_root.rstrip("/") + "/expiry"
-    kept.write.mode("overwrite").partitionBy("detected_date", "_batch_id").parquet(staged)
-    emptied = [
-        (r[0], r[1]) for r in touched.select("detected_date", "_batch_id").distinct().exceptAll(
-            kept.select("detected_date", "_batch_id").distinct()
-        ).collect()
-    ]
-    lake.overwrite_partitions(spark.read.schema(SIGNALS_SCHEMA).parquet(staged), path, ["detected_date", "_batch_id"])
-    for day, batch in emptied:
-        _drop_partition(spark, path, f"detected_date={day}/_batch_id={batch}")
-
-
-def _drop_partition(spark: SparkSession, path: str, partition: str) -> None:
-    """Remove one partition folder of a table this job owns (all of its rows expired)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/" + partition)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    gone = [r[0] for r in touched.select("detected_date").distinct().collect()]
+    kept = sig.expire(touched, ts_lit(as_epoch_seconds(as_of)), days)
+    staged = staging_root.rstrip("/") + "/expiry-" + uuid.uuid4().hex[:12]
+    kept.write.parquet(staged)
+    for day in gone:
+        lake.remove_folder(spark, f"{path.rstrip('/')}/detected_date={day}")
+    back = spark.read.schema(kept.schema).parquet(staged)
+    if not back.isEmpty():
+        lake.append_table(back, path, ["detected_date", "_run", "_batch_id"])
+    lake.remove_folder(spark, staged)
 
 
 def live_price_feed(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:

@@ -59,6 +59,23 @@ def lake_write(rows: DataFrame, path: str) -> None:
     overwrite_partitions(part.repartition(*LAKE_PARTITIONS), path, LAKE_PARTITIONS)
 
 
+def run_name(batch: DataFrame) -> str:
+    """The id that a stream keeps in its checkpoint: batch numbers repeat under a new checkpoint, this doesn't."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+
+
+def lake_merge(rows: DataFrame, path: str, staging_root: str) -> None:
+    """Add candle rows to the lake: the touched days keep their other candles, and a candle loaded again is replaced."""
+    part = with_lake_partitions(rows).drop("_origin")
+    stored = read_or_empty(rows.sparkSession, path, part.schema)
+    days = part.select(*LAKE_PARTITIONS).distinct()
+    key = ["request_symbol", "open_time"]
+    same = lambda cols: [F.col(f"s.{c}").eqNullSafe(F.col(f"n.{c}")) for c in cols]
+    kept = stored.alias("s").join(days.alias("n"), same(LAKE_PARTITIONS), "left_semi")
+    kept = kept.alias("s").join(part.select(*LAKE_PARTITIONS, *key).alias("n"), same([*LAKE_PARTITIONS, *key]), "left_anti")
+    replace_staged(kept.unionByName(part).repartition(*LAKE_PARTITIONS), path, LAKE_PARTITIONS, staging_root)
+
+
 def read_lake(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a lake folder with its declared schema; partition values stay text / dates as declared."""
     return spark.read.schema(schema).parquet(path)
@@ -96,13 +113,11 @@ def merge_partitions(
     order: Sequence[str],
     partition_col: str,
     staging_root: str,
-    origin_rank: bool = True,
 ) -> None:
     """Upsert ``updates`` into the table at ``target_path`` (partitioned by ``partition_col``).
 
-    Per key the first row by ``order`` (descending) wins.  With
-    ``origin_rank`` the stored row wins a tie on the first order column.  The
-    merged partitions are first written to a fresh folder under
+    Per key the first row by ``order`` (descending) wins, whether it is stored
+    or new, so the order of merges doesn't matter.  The merged partitions are first written to a fresh folder under
     ``staging_root`` and only then replace the target's partitions, so a
     failure never leaves a half-merged partition behind.
     """
@@ -110,12 +125,22 @@ def merge_partitions(
     updates = updates.select(*cols)
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     target = read_or_empty(spark, target_path, schema).filter(_partition_filter(partition_col, touched))
-    both = target.withColumn("_origin", F.lit(1)).unionByName(updates.withColumn("_origin", F.lit(0)))
-    ranked = [order[0], "_origin", *order[1:]] if origin_rank else list(order)
-    merged = latest_version(both, keys, ranked).drop("_origin")
+    merged = latest_version(target.unionByName(updates), keys, list(order))
+    replace_staged(merged, target_path, [partition_col], staging_root)
+
+
+def replace_staged(rows: DataFrame, target_path: str, partition_cols: Sequence[str], staging_root: str) -> None:
+    """Write ``rows`` to a fresh folder, swap their partitions into the table, and remove the staged copy."""
     staged = _child(staging_root, f"staged-{uuid.uuid4().hex[:12]}")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
-    overwrite_partitions(spark.read.schema(schema).parquet(staged), target_path, [partition_col])
+    rows.write.partitionBy(*partition_cols).parquet(staged)
+    overwrite_partitions(rows.sparkSession.read.schema(rows.schema).parquet(staged), target_path, partition_cols)
+    remove_folder(rows.sparkSession, staged)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

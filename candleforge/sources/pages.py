@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleforge.functions.jsonvalid import json_integer, json_string
+
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -45,11 +47,19 @@ def page_elements(pages: DataFrame) -> DataFrame:
 
 
 def failed_pages(pages: DataFrame) -> DataFrame:
-    """Pages whose body is not a JSON array of rows (error objects, truncated text)."""
-    return pages.filter(json_array(F.col("body")).isNull()).select(
-        "page_id", "exchange", "request_symbol", "interval", "fetched_at",
-        F.when(F.try_parse_json(F.col("body")).isNull(), F.lit("unparseable body"))
-        .otherwise(F.lit("body is not an array of candles")).alias("error"),
+    """Pages whose body is not a JSON array of rows, with the reason and what an error response says."""
+    body = F.try_parse_json(F.col("body"))
+    rows = F.try_variant_get(body, "$", "array<variant>")
+    kind = F.schema_of_variant(body)
+    only_rows = F.coalesce(F.forall(rows, lambda r: F.coalesce(F.schema_of_variant(r).startswith("ARRAY"), F.lit(False))), F.lit(False))
+    code, message = F.try_variant_get(body, "$.code", "variant"), F.try_variant_get(body, "$.msg", "variant")
+    is_error = kind.startswith("OBJECT") & (code.isNotNull() | message.isNotNull())
+    reason = F.when(body.isNull(), "invalid_json").when(is_error, "error_response").otherwise("unexpected_body")
+    return pages.filter(~only_rows).select(
+        "page_id", "exchange", "request_symbol", "interval", "since_ms", "until_ms", "fetched_at",
+        reason.alias("reason"),
+        F.when(is_error, json_integer(code)).alias("error_code"),
+        F.when(is_error, json_string(message)).alias("error_msg"),
     )
 
 

@@ -24,7 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table of ``data_dir`` as a streaming file source, from its first file."""
-    reader = spark.readStream.schema(schemas.LANDED[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.LANDED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # A file source takes a single file only through a pattern; this one fits the table's own path alone.
+    return reader.parquet(table_path(data_dir, name).removesuffix("t") + "[t]")

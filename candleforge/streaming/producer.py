@@ -2,7 +2,7 @@
 
 Each micro-batch classifies its frames (tick, skipped, dead letter),
 publishes the ticks as JSON values keyed ``exchange:symbol:interval`` (LZ4,
-records of one key kept together), and writes the dead letters.  Outputs of
+spread by frame, so that a busy market fills several files), and writes the dead letters.  Outputs of
 a batch are written to that batch's own partition, so a replayed batch
 replaces rather than repeats its records.  With no message-bus connector on
 the classpath the topic is a folder of JSON files; ``publish_stream`` is the
@@ -44,6 +44,7 @@ class TickProducer:
         self.checkpoint = f"{self.root}/_checkpoints/producer"
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
+        run = lake.run_name(batch)
         batch = batch.persist()
         try:
             ticks = fr.parse_ticks(batch, self.exchange)
@@ -53,13 +54,14 @@ class TickProducer:
                 F.to_json(F.struct(*fr.TICK_OUTPUT)).alias("value"),
                 *fr.TICK_OUTPUT,
             )
-            out = records.repartition(self.topic_partitions, "key").withColumn("_batch_id", F.lit(batch_id))
+            out = records.repartition(self.topic_partitions, "frame_id").withColumns({"_run": F.lit(run), "_batch_id": F.lit(batch_id)})
             (
                 out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .option("compression", "lz4").partitionBy("_batch_id").json(self.topic_path)
+                .option("compression", "lz4").partitionBy("_run", "_batch_id").json(self.topic_path)
             )
-            dead = fr.frame_dead_letters(batch, self.topic, self.exchange).withColumn("_batch_id", F.lit(batch_id))
-            lake.overwrite_partitions(dead, self.dead_letter_path, ["_batch_id"])
+            dead = fr.frame_dead_letters(batch, self.topic, self.exchange)
+            dead = dead.withColumns({"_run": F.lit(run), "_batch_id": F.lit(batch_id)})
+            lake.overwrite_partitions(dead, self.dead_letter_path, ["_run", "_batch_id"])
         finally:
             batch.unpersist()
 
