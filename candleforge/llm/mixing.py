@@ -47,7 +47,7 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> Column | None:
         others = sum(sizes.values()) - sizes[d]
         inside = F.col(f"n{k}") / sizes[d]
         lift = inside * F.log((inside + 1e-3) / ((F.col("n") - F.col(f"n{k}")) / max(1, others) + 1e-3))
-        top = seen.select("word", lift.alias("lift")).orderBy(F.desc("lift"), "word").limit(MARKERS)
+        top = seen.select("word", lift.alias("lift")).where("lift > 0.01").orderBy(F.desc("lift"), "word").limit(MARKERS)
         marks.append([r.word for r in top.collect()])
 
     def hits(distinct: Column) -> Column:

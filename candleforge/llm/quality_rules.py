@@ -66,7 +66,7 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def _log_factorial(n: Column) -> Column:
-    x = n.cast("double")
+    x = F.greatest(n, F.lit(1)).cast("double")
     series = x * F.log(x) - x + F.log(2 * F.pi() * x) / 2 + 1 / (12 * x) - 1 / (360 * x * x * x)
     return F.when(n <= 20, F.log(F.factorial(F.least(n, F.lit(20)).cast("int")).cast("double"))).otherwise(series)
 
@@ -101,7 +101,7 @@ def choose_cutoffs(stats: DataFrame, labels: DataFrame, max_false: float = 0.05,
             cells.append(F.struct(F.lit(rule).alias("rule"), F.lit(order).alias("order"), F.lit(cutoff).alias("cutoff"), false, F.count_if(~F.col("good") & (F.expr(value) > cutoff)).alias("caught")))
     counted = seen.groupBy("stratum").agg(F.count_if(F.col("good")).alias("n"), F.array(*cells).alias("cells"))
     counted = stored(counted, "rejections")
-    tested = counted.withColumn("strata", F.lit(counted.count()))
+    tested = counted.withColumn("strata", F.lit(max(1, counted.count())))
     tested = tested.select("stratum", "n", "strata", F.inline("cells"))
     tail = binomial_tail(F.col("n"), F.col("false"), max_false / len(RULES))
     tested = tested.withColumn("holds", tail <= risk / (F.col("strata") * len(RULES)))

@@ -85,7 +85,7 @@ def learn_insults(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float],
     odds = F.log((F.col("a") + 0.5) / (n1 + 1)) - F.log((F.col("b") + 0.5) / (n0 + 1))
     mean = (F.col("a") + F.col("b")) * (n1 / max(1, n1 + n0))
     gain = 2 * (F.col("a") * F.log(F.col("a") / mean) + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / (F.col("a") + F.col("b") - mean))).otherwise(0.0))
-    strong = counts.where((F.col("a") >= 3) & (F.col("contexts") >= F.least(0.25 * F.col("a"), F.lit(12))) & (F.col("contexts") >= 3))
+    strong = counts.where((F.col("a") >= 3) & (F.col("contexts") >= F.least(0.25 * F.col("a"), F.lit(8))) & (F.col("contexts") >= 3))
     strong = strong.select("stem", odds.alias("odds"), gain.alias("gain")).where(f"odds > {MIN_ODDS} and gain > {MIN_GAIN}")
     weights = {r.stem: r.odds for r in strong.orderBy(F.desc("gain"), "stem").limit(STEMS).collect()}
 
