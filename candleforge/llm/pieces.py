@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleforge.llm.tables import read_table
@@ -28,9 +29,9 @@ MARK = "\u2581"
 #: A marked word: marks (the spaces of the text) and what follows up to the next mark.
 MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Words and pairs of pieces that a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Texts whose words are walked through at once.
-BATCH = 1024
+BATCH = 512
 
 
 @dataclass
@@ -130,40 +131,9 @@ def marked_words(text: str) -> list[str]:
     return MARKED.findall(MARK + text.replace(" ", MARK)) if text else []
 
 
-def encoder(pieces: Pieces) -> Column:
-    """A column function: the piece ids of each text; none for null and empty texts."""
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, tuple[int, ...]] = {}
-        for texts in batches:
-            yield _encoded(texts, pieces, known)
-
-    return encode
-
-
-def _encoded(texts: pd.Series, pieces: Pieces, known: dict[str, tuple[int, ...]]) -> pd.Series:
-    out = []
-    for k in range(0, len(texts), BATCH):
-        words = [marked_words(text or "") for text in texts.iloc[k : k + BATCH]]
-        if len(known) > REMEMBERED:
-            known.clear()
-        known.update(pieces.encode_words([w for w in set().union(*words) if w not in known]))
-        out += [np.fromiter(chain.from_iterable(map(known.__getitem__, row)), np.int32) for row in words]
-    return pd.Series(out, dtype="object")
-
-
-def decoder(pieces: Pieces) -> Column:
-    """A column function: the text of each array of piece ids."""
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        parts = {i: piece.replace(MARK, " ").encode() for piece, i in pieces.ids.items()}
-        parts |= {pieces.bytes_at + b: bytes([b]) for b in range(256)}
-        for rows in batches:
-            yield pd.Series([b"".join([parts[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:] for ids in rows], dtype="object")
-
-    return decode
+def decode(ids: Iterable[int], parts: dict[int, bytes]) -> str:
+    """The text of piece ids; the mark put before the first word is dropped."""
+    return b"".join(map(parts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -171,8 +141,24 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     Null and empty texts have no pieces and decode to an empty text. No text is cut.
     """
-    coded = docs.select("doc_id", encoder(pieces)("text").alias("piece_ids"))
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), decoder(pieces)("piece_ids").alias("decoded"))
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[int, ...]] = {}
+        parts = {i: piece.replace(MARK, " ").encode() for piece, i in pieces.ids.items()}
+        parts |= {pieces.bytes_at + b: bytes([b]) for b in range(256)}
+        for batch in (whole.slice(k, BATCH) for whole in batches for k in range(0, whole.num_rows, BATCH)):
+            words = [marked_words(text or "") for text in batch.column(1).to_pylist()]
+            if len(known) > REMEMBERED:
+                known.clear()
+            known.update(pieces.encode_words([w for w in set().union(*words) if w not in known]))
+            ids = [array("i", chain.from_iterable(map(known.__getitem__, row))) for row in words]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.frombuffer(i, np.int32) for i in ids])))
+            yield pa.record_batch([batch.column(0), lists, pa.array([decode(i, parts) for i in ids], pa.string())], ["doc_id", "piece_ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text").mapInArrow(coded, f"doc_id {kind}, piece_ids array<int>, decoded string")
+    return rows.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decoded")
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
