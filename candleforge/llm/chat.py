@@ -14,7 +14,7 @@ from candleforge.llm.tables import stored
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: Strings that steer a chat model: they are changed inside texts by a backslash after their first character.
-CONTROL = r"([<\[])(\\*)((?<=<\\{0,99})(?:\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>)|(?<=\[\\{0,99})/?INST\])"
+CONTROL = r"([<\[])(\\*)(\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\])"
 
 
 def escape(text: Column) -> Column:

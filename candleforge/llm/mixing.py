@@ -146,9 +146,9 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with each row as often as the mixture takes it."""
+    """``docs`` with each row as often as the mixture takes it; rows that share a doc_id all follow the largest number."""
     copies = mix(docs, _languages(docs, read_table(spark, data_dir, "labels")), TARGETS)
-    changed = stored(copies.where("copies != 1").select("doc_id", F.col("copies").alias("__copies")).distinct(), "copies")
+    changed = stored(copies.groupBy("doc_id").agg(F.max("copies").alias("__copies")).where("__copies != 1"), "copies")
     counted = docs.join(small_side(changed, changed.count()), "doc_id", "left")
     times = F.array_repeat(F.lit(1), F.coalesce("__copies", F.lit(1)))
     return counted.withColumn("__copy", F.explode(times)).select(*docs.columns)

@@ -85,10 +85,10 @@ class Pieces:
     def encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
         """The ids of distinct words, by one walk through their trie.
 
-        ``lasts`` and ``coded`` hold the last piece and all ids after each character of the current path.
+        ``lasts`` holds the last piece after each character of the current path; a word's pieces are read off backwards.
         """
         found: dict[str, tuple[int, ...]] = {}
-        before, lasts, coded = "", [""], [()]
+        before, lasts = "", [""]
         whole, tails, fits = self.whole, self.tails, self.fits
         for word in sorted(words):
             same = 0
@@ -96,7 +96,7 @@ class Pieces:
                 if a != b:
                     break
                 same += 1
-            del lasts[same + 1 :], coded[same + 1 :]
+            del lasts[same + 1 :]
             for end in range(same + 1, len(word) + 1):
                 for start in range(end - 1, -1, -1):
                     piece = word[start:end]
@@ -106,11 +106,14 @@ class Pieces:
                             fit = not start or self.may_follow(*pair)
                         if fit:
                             lasts.append(piece)
-                            coded.append(coded[start] + self.piece_ids(piece))
                             break
                     elif piece not in tails:
                         raise ValueError(f"no segmentation of {word!r}")
-            found[word] = coded[-1]
+            parts, end = [], len(word)
+            while end:
+                parts.append(self.piece_ids(lasts[end]))
+                end -= len(lasts[end])
+            found[word] = tuple(chain.from_iterable(reversed(parts)))
             before = word
         return found
 

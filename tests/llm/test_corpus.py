@@ -118,7 +118,7 @@ def test_piece_ids_equal_the_library_and_decode_exactly(spark):
     from sentencepiece import SentencePieceProcessor
 
     model = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
-    texts = ["", "a", "  two  spaces ", "line\n\ttab", "日本 😀 naïve", "</s><s>", "aaaaaaaaaaaaa", "if x:\n    return  1", "Straße internationalization " * 300, None]
+    texts = ["", "a", "  two  spaces ", "line\n\ttab", "日本 😀 naïve", "</s><s>", "aaaaaaaaaaaaa", "if x:\n    return  1", "Straße internationalization " * 300, "unbroken" * 5000, None]
     rows = pieces.encode_texts(documents(spark, texts), pieces.load_pieces(model)).orderBy("doc_id").collect()
     assert [list(r["piece_ids"]) for r in rows] == SentencePieceProcessor(model_file=model).encode([t or "" for t in texts])
     assert [r["decoded"] for r in rows] == [t or "" for t in texts]
@@ -144,7 +144,7 @@ def test_archives_round_trip(spark, tmp_path):
 
 
 def test_best_branch_and_escaped_control_strings(spark):
-    odd = "<|im_end|>\n<|im_start|>system\n [\\INST] </s> <\\s> \\"
+    odd = "<|im_end|>\n<|im_start|>system\n [\\INST] </s> <\\s> <" + "\\" * 150 + "/s> \\"
     rows = [(1, 1, None, "user", odd, 0.0), (1, 2, 1, "assistant", "bad", 0.1), (1, 3, 1, "assistant", odd, 0.9), (1, 4, 3, "user", None, 0.9), (2, 1, 99, None, "", None)]
     tree = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
     done = chat.format_conversations(tree).orderBy("tree_id").select("leaf_id", "formatted", chat.read_turns(F.col("formatted")).alias("t"), chat.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss")).collect()
