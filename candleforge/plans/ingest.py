@@ -150,6 +150,29 @@ def backfill_load(spark: SparkSession, data_dir: str, since_ms: int | None = Non
     return out["silver"]
 
 
+def store_gold(stg: DataFrame, coins: DataFrame, folder: str, stop_on_test_failure: bool = False) -> dict[str, DataFrame]:
+    """Store ``fact_candles``, ``mart_volatility``, ``dim_coin`` and the ``test_report`` in ``folder`` and read them back.
+
+    The tests (accepted values, then not-null) run last; after the first failure
+    no other test runs, and with ``stop_on_test_failure`` the job raises.
+    """
+    models: dict[str, DataFrame] = {}
+
+    def store(name: str, model: DataFrame) -> None:
+        model.write.parquet(f"{folder}/{name}")
+        models[name] = stg.sparkSession.read.schema(model.schema).parquet(f"{folder}/{name}")
+
+    store("fact_candles", gold.fact_candles(stg))
+    store("mart_volatility", marts.mart_from_stg(stg))
+    store("dim_coin", gold.dim_coin(coins))
+    checks = [
+        quality.Check("accepted_values", lambda: quality.accepted_values(stg, models["fact_candles"])),
+        quality.Check("not_null", lambda: quality.not_null_checks({"stg_klines": stg, **models}).filter(F.col("null_rows") > 0)),
+    ]
+    store("test_report", quality.quality_gate(stg.sparkSession, checks, raise_on_failure=stop_on_test_failure))
+    return models
+
+
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -157,32 +180,14 @@ def daily_refresh(
     until_ms: int | None = None,
     stop_on_test_failure: bool = False,
 ) -> DataFrame:
-    """Daily job: incremental backfill of ``[since_ms, until_ms)``, rebuild the models, run the data tests.
+    """Daily job: incremental backfill of ``[since_ms, until_ms)``, then rebuild, store and test the gold models.
 
-    Stores ``fact_candles``, ``mart_volatility``, ``dim_coin`` and the report of
-    the data tests in the run's folder and returns the stored fact.  The tests
-    (accepted values, then not-null) run last; after the first failure no other
-    test runs, and with ``stop_on_test_failure`` the job raises.
+    Returns the stored candle fact.
     """
     work = new_work_dir(spark, "daily")
     out = backfill(spark, data_dir, work, since_ms, until_ms)
     stg = read_silver(spark, out["silver_path"])
-
-    def stored(model: DataFrame, name: str) -> DataFrame:
-        model.write.parquet(f"{work}/{name}")
-        return spark.read.schema(model.schema).parquet(f"{work}/{name}")
-
-    fact = stored(gold.fact_candles(stg), "fact_candles")
-    mart = stored(marts.mart_from_stg(stg), "mart_volatility")
-    stored(gold.dim_coin(coin_snapshots(spark, data_dir)), "dim_coin")
-    checks = [
-        quality.Check("accepted_values", lambda: quality.accepted_values(stg, fact)),
-        quality.Check("not_null", lambda: quality.not_null_checks(
-            {"stg_klines": stg, "fact_candles": fact, "mart_volatility": mart}).filter(F.col("null_rows") > 0)),
-    ]
-    report = quality.quality_gate(spark, checks, raise_on_failure=stop_on_test_failure)
-    stored(report, "test_report")
-    return fact
+    return store_gold(stg, coin_snapshots(spark, data_dir), work, stop_on_test_failure)["fact_candles"]
 
 
 # -- coins --------------------------------------------------------------------
