@@ -25,6 +25,8 @@ CUTS = (2, 3, 16, 256)
 #: Shingle occurrences that one task sorts at once.
 TASK_ENTRIES = 4_000_000
 PACKED = "part int, hashes binary, ids binary"
+#: Found in every text that has a word.
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def near_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -35,7 +37,8 @@ def near_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFram
     link with nothing. Rows without a doc_id are left out; if a doc_id repeats with different texts, the one with the
     smallest digest counts. Other columns are ignored.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text", F.unhex(F.md5("text")).alias("digest"))
+    digest = F.when(F.col("text").rlike(WORD), F.unhex(F.md5("text")))
+    docs = docs.where("doc_id is not null").select("doc_id", "text", digest.alias("digest"))
     each = docs.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.max(F.octet_length("text")).alias("bytes"))
     same = each.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = each.join(same, "digest", "left").select("doc_id", "digest", F.coalesce("first_id", "doc_id").alias("first_id"), "bytes")

@@ -24,7 +24,7 @@ def prose(rng, n):
 
 def test_near_classes_equal_brute_force(spark):
     rng = random.Random(1)
-    texts = [None, "", " \n", "one two", "One  TWO", "é x", "word " * 40]
+    texts = [None, "", " \n", "one two", "One  TWO", "é x", "word " * 40, "", " \n"]
     for _ in range(12):
         words = prose(rng, rng.randrange(5, 120)).split()
         for _ in range(rng.randrange(1, 12)):
