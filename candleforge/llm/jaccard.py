@@ -35,17 +35,19 @@ def near_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFram
     Two documents link when their sets of ``width``-word shingles have 100 * intersection >= percent * union;
     ``component_id`` is the smallest doc_id reachable by links. Null texts and texts without words have no shingles and
     link with nothing. Rows without a doc_id are left out; if a doc_id repeats with different texts, the one with the
-    smallest digest counts. Other columns are ignored.
+    smallest digest counts, of those that have words. Other columns are ignored.
     """
     digest = F.when(F.col("text").rlike(WORD), F.unhex(F.md5("text")))
     docs = docs.where("doc_id is not null").select("doc_id", "text", digest.alias("digest"))
-    each = docs.groupBy("doc_id").agg(F.min("digest").alias("digest"), F.max(F.octet_length("text")).alias("bytes"))
+    known = F.coalesce("digest", F.lit(bytearray()))
+    each = docs.groupBy("doc_id").agg(F.min("digest").alias("digest"), (F.min(known) != F.max(known)).alias("differ"), F.max(F.octet_length("text")).alias("bytes"))
     same = each.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = each.join(same, "digest", "left").select("doc_id", "digest", F.coalesce("first_id", "doc_id").alias("first_id"), "bytes")
+    copies = each.join(same, "digest", "left").select("doc_id", "digest", F.coalesce("first_id", "doc_id").alias("first_id"), "differ", "bytes")
     copies = stored(copies, "copies")
-    sizes = copies.agg(F.count_if(F.col("doc_id") != F.col("first_id")).alias("n"), F.sum("bytes").alias("bytes")).first()
-    later = copies.where("doc_id != first_id").select("doc_id")
-    texts = docs.join(small_side(later, sizes["n"]), "doc_id", "left_anti")
+    later = F.col("doc_id") != F.col("first_id")
+    sizes = copies.agg(F.count_if(later | F.col("differ")).alias("n"), F.sum("bytes").alias("bytes")).first()
+    chosen = copies.where(later | F.col("differ")).select("doc_id", F.when(~later, F.col("digest")).alias("only"), F.lit(True).alias("some"))
+    texts = docs.select("doc_id", "text").join(small_side(chosen, sizes["n"]), "doc_id", "left").where(F.col("some").isNull() | (F.col("only") == digest))
 
     sets = stored(_shared_sets(texts, width, percent, sizes["bytes"] or 0), "shingles")
     heads = _heads(sets, percent)

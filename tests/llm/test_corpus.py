@@ -46,6 +46,17 @@ def test_near_classes_equal_brute_force(spark):
     assert jaccard.near_classes(docs.limit(0)).count() == 0
 
 
+def test_one_text_counts_of_a_repeated_doc_id(spark):
+    rng = random.Random(6)
+    texts = sorted([prose(rng, 20), prose(rng, 30)], key=lambda t: hashlib.md5(t.encode()).digest())
+    rows = [(1, texts[0]), (2, texts[1]), (2, None), (2, texts[0]), (2, " "), (3, texts[1] + " z"), (4, None), (4, "")]
+    got = jaccard.near_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    n = [len(t.split()) - 4 for t in texts]
+    assert sorted(map(tuple, got)) == [(1, n[0], 1), (2, n[0], 1), (3, n[1] + 1, 3), (4, 0, 4)]
+    alone = jaccard.near_classes(spark.createDataFrame(rows[1:5], "doc_id long, text string")).collect()
+    assert [tuple(r) for r in alone] == [(2, n[0], 2)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
