@@ -1,25 +1,29 @@
 """A quality classifier of two views that train each other: the text itself, and the metadata of its page.
 
 Each view is a logistic regression. Over some rounds, each labels the unlabelled documents that it is surest of for the
-other. Held-out labels then calibrate and combine both views, and every document is scored.
+other. All unlabelled documents take part: the regressions need only sums over them, which Spark adds up. Held-out labels
+then calibrate and combine both views, and every document is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleforge.llm.tables import read_table, stored, without
+from candleforge.llm.tables import read_table, small_side, stored, without
 
-#: At most about this many labelled, and as many unlabelled, documents are used to learn; only their numbers are fetched.
+#: At most about this many labelled documents are used to learn; only their numbers are fetched.
 SAMPLE = 8000
 ROUNDS = 3
 #: The share of unlabelled documents that a view may label in a round, and how sure it must be.
 SHARE, SURE = 0.1, 0.95
+#: Log odds are at most this far from 0, and how sure a view is counts in steps of a hundredth.
+MOST_ODDS, GRADES = 30, 100
 SYMBOLS = str.maketrans("", "", "#*$%&|<>")
 TEXT_FEATURES = ("symbols", "repeated", "stutter", "lines", "shouts", "capitals", "letters", "words")
 #: Sources and languages fall into this many buckets each.
@@ -58,46 +62,96 @@ def page_features() -> Column:
     return F.array(length, *in_bucket)
 
 
-def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, ridge: float = 1.0) -> np.ndarray:
-    """Logistic regression with an intercept (last) by Newton's method."""
+def _logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    return np.clip(x @ w[:-1] + w[-1], -MOST_ODDS, MOST_ODDS)
+
+
+def _slopes(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """The gradient of the log likelihood at weights ``w``, followed by the rows of its negated Hessian."""
+    p = 1 / (1 + np.exp(-_logit(x, w)))
     x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
-    weight = np.ones(len(x)) if weight is None else weight
-    penalty = np.diag([ridge] * (x.shape[1] - 1) + [1e-6])
+    return np.append(x.T @ (y - p), (x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x)
+
+
+def _fit(slopes: Callable[[list[np.ndarray]], list[np.ndarray]], weights: list[np.ndarray], ridge: float = 1.0) -> list[np.ndarray]:
+    """Logistic regressions with an intercept (last) by Newton's method, from the summed ``slopes`` at given weights."""
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (weight * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + penalty, x.T @ (weight * (y - p)) - penalty @ w)
-        w += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-6:
+        steps = []
+        for w, found in zip(weights, slopes(weights), strict=True):
+            penalty = np.diag([ridge] * (len(w) - 1) + [1e-6])
+            steps.append(np.linalg.solve(found[len(w) :].reshape(len(w), -1) + penalty, found[: len(w)] - penalty @ w))
+        weights = [w + np.clip(step, -5, 5) for w, step in zip(weights, steps, strict=True)]
+        if max(np.abs(step).max() for step in steps) < 1e-6:
             break
-    return w
+    return weights
 
 
-def _logit(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return np.clip(x @ w[:-1] + w[-1], -30, 30)
+def _grades(odds: np.ndarray) -> np.ndarray:
+    return np.floor(np.abs(odds) * GRADES).astype(np.int64)
+
+
+def _said(x: np.ndarray, rounds: list[tuple[np.ndarray, int]]) -> np.ndarray:
+    """What a view labelled each row in the first of its ``rounds`` (weights, least grade) that was sure, else -1."""
+    label = np.full(len(x), -1.0)
+    for w, least in rounds:
+        odds = _logit(x, w)
+        fresh = (label < 0) & (_grades(odds) >= least)
+        label[fresh] = odds[fresh] > 0
+    return label
+
 
+def _total(rows: DataFrame, measure: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """The sum over all ``rows`` (text_view, page_view) of a vector that ``measure`` finds for a batch of them."""
 
-def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weights of the text view, the page view and their combination; ``label`` is 1, 0 or -1 for unlabelled rows."""
-    known = np.flatnonzero(label >= 0)
-    held = known[::4]
-    train, free = np.setdiff1d(known, held), np.flatnonzero(label < 0)
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if len(batch):
+                found = measure([c.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1) for c in batch.columns])
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total.astype(float))], ["at", "total"])
+
+    parts = rows.select("text_view", "page_view").mapInArrow(sums, "at int, total double")
+    return np.array([r.total for r in sorted(parts.groupBy("at").agg(F.sum("total").alias("total")).collect())])
+
+
+def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, worth: float, free: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of the text view, the page view and their combination.
+
+    ``text``, ``page`` and ``label`` are a sample of the labelled rows, each of which stands for ``worth`` of them;
+    ``free`` (text_view, page_view) are all unlabelled rows.
+    """
     views = [text, page]
-    sets = [(train, label[train].astype(float)) for _ in views]
-    for last in range(ROUNDS, -1, -1):
-        models = [_fit(x[rows], y) for x, (rows, y) in zip(views, sets, strict=True)]
-        if not last or not len(free):
+    held = np.arange(len(label)) % 4 == 0
+    y = label.astype(float)
+
+    def known(weights: list[np.ndarray]) -> list[np.ndarray]:
+        return [worth * _slopes(x[~held], y[~held], w) for x, w in zip(views, weights, strict=True)]
+
+    models = _fit(known, [np.zeros(x.shape[1] + 1) for x in views])
+    rounds: list[list[tuple[np.ndarray, int]]] = [[], []]
+    n_grades = MOST_ODDS * GRADES + 1
+    for _ in range(ROUNDS):
+        now = models
+        counts = _total(free, lambda xs, now=now: np.concatenate([np.bincount(_grades(_logit(x, w)), minlength=n_grades) for x, w in zip(xs, now, strict=True)]))
+        if not len(counts):
             break
-        for k, x in enumerate(views):
-            p = 1 / (1 + np.exp(-_logit(x[free], models[k])))
-            sure = free[np.argsort(-np.abs(p - 0.5), kind="stable")[: int(SHARE * len(free))]]
-            p = 1 / (1 + np.exp(-_logit(x[sure], models[k])))
-            sure, p = sure[np.maximum(p, 1 - p) >= SURE], p[np.maximum(p, 1 - p) >= SURE]
-            rows, y = sets[1 - k]
-            fresh = ~np.isin(sure, rows)
-            sets[1 - k] = np.append(rows, sure[fresh]), np.append(y, (p[fresh] > 0.5).astype(float))
+        for k, n in enumerate(np.split(counts, 2)):
+            surest = int(np.flatnonzero(np.cumsum(n[::-1])[::-1] >= SHARE * n.sum())[-1])
+            rounds[k].append((models[k], max(surest, int(np.ceil(np.log(SURE / (1 - SURE)) * GRADES)))))
+
+        def slopes(weights: list[np.ndarray]) -> list[np.ndarray]:
+            def of_labelled(xs: list[np.ndarray]) -> np.ndarray:
+                said = [_said(x, told) for x, told in zip(xs, rounds, strict=True)]
+                return np.concatenate([_slopes(x[by >= 0], by[by >= 0], w) for x, by, w in zip(xs, said[::-1], weights, strict=True)])
+
+            mine = known(weights)
+            return [a + b for a, b in zip(mine, np.split(_total(free, of_labelled), [len(mine[0])]), strict=True)]
+
+        models = _fit(slopes, models)
     both = np.column_stack([_logit(x[held], m) for x, m in zip(views, models, strict=True)])
-    return models[0], models[1], _fit(both, label[held].astype(float), ridge=0.1)
+    return *models, _fit(lambda w: [_slopes(both, y[held], w[0])], [np.zeros(3)], ridge=0.1)[0]
 
 
 def _linear(features: str, w: np.ndarray) -> Column:
@@ -122,12 +176,14 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if not counts.get(0) or not counts.get(1):
         return rows.select("doc_id", *[F.lit(1.0).alias(c) for c in ("text_score", "page_score", "score")], F.lit(True).alias("kept"))
 
-    seen = rows.join(marked, "doc_id", "left").withColumn("label", F.coalesce("label", F.lit(-1)))
     labelled = sum(counts.values())
-    share = F.when(F.col("label") >= 0, min(1.0, SAMPLE / labelled)).otherwise(min(1.0, SAMPLE / max(1, rows.count() - labelled)))
-    chosen = seen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).toPandas().sort_values("doc_id")
+    share = min(1.0, SAMPLE / labelled)
+    marked = small_side(marked, labelled)
+    sample = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = rows.join(sample, "doc_id").toPandas().sort_values("doc_id")
     views = [np.array(chosen[c].tolist(), dtype=float) for c in ("text_view", "page_view")]
-    text, page, both = co_train(*views, chosen["label"].to_numpy())
+    free = stored(rows.join(marked, "doc_id", "left_anti").select("text_view", "page_view"), "unlabelled")
+    text, page, both = co_train(*views, chosen["label"].to_numpy(), 1 / share, free)
 
     scored = rows.select("doc_id", _linear("text_view", text).alias("a"), _linear("page_view", page).alias("b"))
     total = F.col("a") * float(both[0]) + F.col("b") * float(both[1]) + float(both[2])

@@ -114,6 +114,17 @@ def test_co_trained_quality(spark):
     assert all(r["kept"] for r in cotraining.score_quality(documents(spark, texts[:9]), labels.limit(0)).collect())
 
 
+def test_every_unlabelled_document_takes_part_in_co_training(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = [prose(rng, rng.randrange(20, 60)).replace(" ", " " if k % 3 else "### ") for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(80)], "doc_id long, quality int")
+    scores = []
+    for sample in (8000, 80):
+        monkeypatch.setattr(cotraining, "SAMPLE", sample)
+        scores.append([r["score"] for r in cotraining.score_quality(documents(spark, texts), labels).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+
 def test_mixture_reaches_its_targets(spark):
     rng = random.Random(5)
     docs = documents(spark, [" ".join(rng.choices("the of and".split() if k % 4 else "der die und".split(), k=30)) for k in range(200)] + [None, ""])
