@@ -7,6 +7,8 @@ wanted share.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +79,9 @@ def _rate(steps: list[list[float]]) -> Column:
 def fit_rates(members: DataFrame, targets: list[float]) -> Column:
     """The rate of a row of ``members`` (posterior array<double>, n_words), least squares by projected gradients.
 
-    Rows with equal probabilities always have equal rates, so the steps run over one row per distinct vector.
+    Rows with equal probabilities always have equal rates, so the steps run over one row per distinct vector. Each
+    domain's gap counts in proportion to its scarcity, so that rare domains reach their targets as fast as common ones.
+    A warning names the gaps that remain if the targets can't be reached, as when no document belongs to a domain.
     """
     cells = stored(members.groupBy("posterior").agg(F.sum("n_words").cast("double").alias("mass")), "cells")
     k = range(len(targets))
@@ -91,19 +95,26 @@ def fit_rates(members: DataFrame, targets: list[float]) -> Column:
         found = kept.agg(*[F.sum(F.col("kept") * F.col("posterior")[a]) for a in k]).first()
         return [x - t for x, t in zip(found, targets, strict=True)]
 
+    def size_of(gap: list[float]) -> float:
+        return sum(g * g / s for g, s in zip(gap, shares, strict=True))
+
     steps: list[list[float]] = []
     gap, scale = gaps(steps), 1.0
+    shares = [max(g + t, 1e-9) for g, t in zip(gap, targets, strict=True)]
     for _ in range(MOST_STEPS):
         if max(map(abs, gap)) < TOLERANCE:
             break
-        bent = [sum(curve[a][b] * gap[b] for b in k) for a in k]
-        size = scale * sum(g * b for g, b in zip(gap, bent, strict=True)) / (sum(b * b for b in bent) or 1.0)
-        tried = [*steps, [size * g for g in gap]]
+        slope = [g / s for g, s in zip(gap, shares, strict=True)]
+        bent = [sum(curve[a][b] * slope[b] for b in k) for a in k]
+        size = scale * sum(g * b for g, b in zip(slope, bent, strict=True)) / (size_of(bent) or 1.0)
+        tried = [*steps, [size * g for g in slope]]
         found = gaps(tried)
-        if sum(x * x for x in found) < sum(x * x for x in gap):
+        if size_of(found) < size_of(gap):
             steps, gap, scale = tried, found, 1.0
         else:
             scale /= 2
+    if max(map(abs, gap)) >= TOLERANCE:
+        warnings.warn(f"the mixture misses its targets by {[round(g, 4) for g in gap]}", stacklevel=2)
     return _rate(steps)
 
 

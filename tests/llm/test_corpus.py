@@ -135,6 +135,16 @@ def test_mixture_reaches_its_targets(spark):
     assert len(rows) == 202 and min(r["rate"] for r in rows) >= 1
 
 
+def test_rare_domains_reach_their_targets(spark):
+    cells = [([float(k == a) for k in range(4)], n) for a, n in enumerate([9700, 200, 80, 20])]
+    targets = [0.52, 0.16, 0.16, 0.16]
+    members = spark.createDataFrame(cells, "posterior array<double>, n_words long")
+    rates = members.select(F.col("n_words") * mixing.fit_rates(members, targets) / 10000).collect()
+    assert [r[0] for r in rates] == pytest.approx(targets, abs=2e-4)
+    with pytest.warns(UserWarning, match="misses its targets"):
+        mixing.fit_rates(members.where("n_words > 20"), targets)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_piece_ids_equal_the_library_and_decode_exactly(spark):
     from sentencepiece import SentencePieceProcessor
