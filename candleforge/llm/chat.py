@@ -13,6 +13,8 @@ from candleforge.llm.columns import let
 from candleforge.llm.tables import stored
 
 START, END = "<|im_start|>", "<|im_end|>"
+#: Paths of more messages than this are refused; a reply that leads into a circle of parents has no end.
+MOST_MESSAGES = 1 << 21
 #: Strings that steer a chat model: they are changed inside texts by a backslash after their first character.
 CONTROL = r"([<\[])(\\*)(\|im_start\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\])"
 
@@ -43,7 +45,9 @@ def paths(messages: DataFrame) -> DataFrame:
         next_jump = jumps.select("tree_id", F.col("message_id").alias("parent_id"), F.col("parent_id").alias("above"))
         jumps = stored(jumps.join(next_jump, ["tree_id", "parent_id"]).select("tree_id", "message_id", F.col("above").alias("parent_id")), "jumps")
         reach *= 2
-        if reach > 1 << 20:
+        if reach >= MOST_MESSAGES:
+            if not leaves.join(jumps, ["tree_id", "message_id"], "left_semi").isEmpty():
+                raise ValueError(f"a path has more than {reach} messages, or leads into a circle of parents")
             break
     return found
 
@@ -52,7 +56,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` paths of each tree, each formatted: tree_id, leaf_id, rank, formatted, loss_spans.
 
     ``messages``: tree_id, message_id, parent_id, role, text, score. A path's score is the mean of its messages' scores
-    (null: 0); ties go to the smaller leaf_id. Null texts and roles count as empty; line breaks in roles become spaces.
+    (null: 0); ties go to the smaller leaf_id. Rows without a tree_id belong to no tree and are left out. Null texts and roles count as empty; line breaks in roles become spaces.
     ``loss_spans`` are the (start, length) of the assistant's texts in ``formatted``, from 1 and in characters.
     """
     members = paths(messages).join(messages.select("tree_id", "message_id", "role", "text", "score"), ["tree_id", "message_id"])

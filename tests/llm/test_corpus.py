@@ -184,3 +184,12 @@ def test_best_branch_and_escaped_control_strings(spark):
     assert done[0]["leaf_id"] == 4 and done[0]["loss"] == odd and done[0]["formatted"].count("</s>") == 0
     assert [tuple(t) for t in done[1]["t"]] == [("", "")]
     assert hashlib.sha256(done[1]["loss"].encode()).hexdigest() == hashlib.sha256(b"").hexdigest()
+
+
+def test_paths_are_whole_or_refused(spark, monkeypatch):
+    monkeypatch.setattr(chat, "MOST_MESSAGES", 4, raising=False)
+    rows = [(1, k, k - 1) for k in range(1, 6)] + [(2, 1, 2), (2, 2, 1)]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long")
+    assert chat.paths(messages.where("message_id < 5")).count() == 4
+    with pytest.raises(ValueError, match="more than 4 messages"):
+        chat.paths(messages)
