@@ -9,9 +9,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import pyarrow as pa
 import regex
@@ -39,40 +39,55 @@ _NEWER = "".join("-".join(f"\\U{int(end, 16):08x}" for end in span.split("-")) f
 LETTER, NUMBER = (rf"[\p{{{kind}}}--[{_NEWER}]]" for kind in "LN")
 #: English endings, letters, numbers and symbols each with a space before, and white space.
 PIECE = rf"'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{NUMBER}+| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-#: Chunks of at most this many characters are remembered, up to this number of them.
-SHORT, REMEMBERED = 48, 100_000
+#: Chunks and pieces of at most this many characters are remembered, up to this number of each.
+SHORT, REMEMBERED = 48, 300_000
 
 
-@dataclass(frozen=True)
 class Merges:
-    """The ``ranks`` of mergeable pairs, as strings of one character per byte, and strings that are one token each."""
+    """How a model merges: ``pairs`` of strings with one character per byte, the first to merge first.
 
-    ranks: dict[tuple[str, str], int]
-    special: tuple[str, ...] = ()
+    ``special`` are strings that are one token each, wherever they stand.
+    """
+
+    def __init__(self, pairs: Iterable[tuple[str, str]], special: Iterable[str] = ()) -> None:
+        self.special = tuple(special)
+        symbols = {chr(b): b for b in range(256)}
+        self.made: list[int] = []
+        self.ranks: dict[int, int] = {}
+        for rank, (a, b) in enumerate(pairs):
+            self.made.append(symbols.setdefault(a + b, len(symbols)))
+            self.ranks[symbols[a] << 32 | symbols[b]] = rank
 
     def count(self, piece: str) -> int:
         """The number of tokens of one piece: its bytes less the merges, always of the first pair of lowest rank."""
-        parts: list[str | None] = list(piece.encode().decode("latin-1"))
-        n = len(parts)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        ranks = self.ranks
-        heap = [(ranks[pair], k) for k, pair in enumerate(zip(parts, parts[1:], strict=False)) if pair in ranks]
+        parts = list(piece.encode())
+        n, none = len(parts), len(self.made)
+        rank_of, made = self.ranks.get, self.made
+        best = [rank_of(a << 32 | b, none) for a, b in pairwise(parts)]
+        heap = [rank * n + k for k, rank in enumerate(best) if rank < none]
         heapify(heap)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        best.append(none)
         tokens = n
         while heap:
-            rank, k = heappop(heap)
-            right = after[k]
-            if right == n or parts[k] is None or ranks.get((parts[k], parts[right])) != rank:
+            rank, k = divmod(heappop(heap), n)
+            if best[k] != rank:
                 continue
-            parts[k] += parts[right]
-            parts[right] = None
-            after[k] = after[right]
-            if after[k] < n:
-                before[after[k]] = k
             tokens -= 1
-            for left in (before[k], k):
-                if left >= 0 and after[left] < n and (new := ranks.get((parts[left], parts[after[left]]))) is not None:
-                    heappush(heap, (new, left))
+            new = parts[k] = made[rank]
+            best[after[k]] = none
+            end = after[k] = after[after[k]]
+            best[k] = none
+            if end < n:
+                before[end] = k
+                best[k] = rank = rank_of(new << 32 | parts[end], none)
+                if rank < none:
+                    heappush(heap, rank * n + k)
+            left = before[k]
+            if left >= 0:
+                best[left] = rank = rank_of(parts[left] << 32 | new, none)
+                if rank < none:
+                    heappush(heap, rank * n + left)
         return tokens
 
 
@@ -89,23 +104,19 @@ def load_merges(model: str) -> Merges:
     hidden = [b for b in range(256) if b not in set(printed)]
     to_byte = {256 + k: b for k, b in enumerate(hidden)}
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in data["model"]["merges"])
-    ranks = {(a.translate(to_byte), b.translate(to_byte)): rank for rank, (a, b) in enumerate(pairs)}
-    return Merges(ranks, tuple(token["content"] for token in data["added_tokens"]))
+    return Merges([(a.translate(to_byte), b.translate(to_byte)) for a, b in pairs], [token["content"] for token in data["added_tokens"]])
 
 
 class _Known(dict):
-    """The token counts of chunks, each found once; forgotten when there are too many."""
-
-    def __init__(self, merges: Merges) -> None:
-        self.merges = merges
-        self.pieces = regex.compile(PIECE, regex.V1)
-
-    def __missing__(self, chunk: str) -> int:
-        n = sum(map(self.merges.count, self.pieces.findall(chunk)))
-        if len(chunk) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[chunk] = n
+    """Counts by string, found by ``count``. The first ``REMEMBERED`` are kept, among them nearly all frequent ones."""
+
+    def __init__(self, count: Callable[[str], int]) -> None:
+        self.count = count
+
+    def __missing__(self, text: str) -> int:
+        n = self.count(text)
+        if len(text) <= SHORT and len(self) < REMEMBERED:
+            self[text] = n
         return n
 
 
@@ -115,11 +126,13 @@ def token_counter(merges: Merges) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _Known(merges)
+        cut = regex.compile(PIECE, regex.V1).findall
+        pieces = _Known(merges.count)
+        chunks = _Known(lambda chunk: sum(pieces[piece] for piece in cut(chunk)))
 
         def tokens(text: str) -> int:
             parts = special.split(text)
-            return len(parts) - 1 + sum(known[chunk] for part in parts for chunk in CHUNK.findall(part))
+            return len(parts) - 1 + sum(chunks[chunk] for part in parts for chunk in CHUNK.findall(part))
 
         for texts in batches:
             yield pa.array([tokens(text.as_py() or "") for text in texts], pa.int64())

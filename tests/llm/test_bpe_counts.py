@@ -49,4 +49,4 @@ def test_counts_equal_the_library(spark):
     assert [r["n_tokens"] for r in rows] == wanted
     assert [r["n_bytes"] for r in rows] == [len((t or "").encode()) for t in texts]
     assert [r["over_limit"] for r in rows] == [n > 1024 for n in wanted]
-    assert bpe_counts.count_tokens(docs.limit(0), bpe_counts.Merges({})).count() == 0
+    assert bpe_counts.count_tokens(docs.limit(0), bpe_counts.Merges([])).count() == 0
