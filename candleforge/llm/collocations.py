@@ -108,7 +108,7 @@ def _rows(n: np.ndarray, langs: list[str] | None = None, phrases: list[bytes] |
 
 
 def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of wanted phrases (lang, phrase) and of the border (hash); in the first pass also of all words, as ''."""
+    """Counts of wanted phrases (lang, phrase, hash) and of the border (hash); in the first pass also of all words, as ''."""
     for words, langs, at, owner in _chunks(batches):
         of_word = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
         of_lang = np.array([xxhash.xxh64_intdigest(x, 1) for x in langs], np.uint64)
@@ -132,7 +132,7 @@ def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int) -> Iter
                     first, n = _same([owner[found], *(at[found + j] for j in range(k))])
                     spots = found[first]
                     parts = [[words[w] for w in at[spots + j].tolist()] for j in range(k)]
-                    yield _rows(n, [langs[x] for x in owner[spots].tolist()], [*map(b" ".join, zip(*parts, strict=True))])
+                    yield _rows(n, [langs[x] for x in owner[spots].tolist()], [*map(b" ".join, zip(*parts, strict=True))], keys[spots])
             else:
                 known = fresh = valid
             hashes, n = np.unique(keys[border], return_counts=True)
@@ -165,7 +165,9 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
         sought = build_bloom(wanted)
         found = counts(texts, Pass(sought, build_bloom(known) if passes else sought, not passes), least, "counted")
         passes.append(found.where("phrase is not null").select("lang", "phrase", "n"))
-        wanted = hashes(found)
+        # A filter's false finds may bring phrases to the border that were counted before.
+        known = known.union(hashes(found.where("phrase is not null")))
+        wanted = stored(hashes(found.where("phrase is null")).join(known, "key", "left_anti").select("shard", "key"), "failures")
         known = known.union(wanted)
     return reduce(DataFrame.union, passes).dropDuplicates(["lang", "phrase"])
 
