@@ -7,12 +7,12 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleforge.llm.grammar import AIMED, INSULT, NEGATED, NEGATION, OTHER, REPORT, REPORTED, TARGET, THREAT, Composed
-from candleforge.llm.tables import read_table
+from candleforge.llm.tables import read_table, stored
 
 #: At most about this many labelled documents of each class are used to learn.
 SAMPLE = 6000
@@ -23,6 +23,8 @@ STEMS = 4000
 MIN_ODDS, MIN_GAIN = 2.5, 24
 THREAT_WEIGHT = 6.0
 STEM_LETTERS = range(3, 10)
+#: Words that a task remembers, and how long they may be: the first ones, among them nearly all frequent ones.
+REMEMBERED, SHORT = 150_000, 64
 
 #: Closed word classes in English, German, French and Spanish.
 CLASSES = {
@@ -32,6 +34,7 @@ CLASSES = {
     THREAT: "kill hurt destroy stab shoot strangle töten umbringen schlagen tuer frapper étrangler matar golpear apuñalar",
 }
 KINDS = {word: kind for kind, words in CLASSES.items() for word in words.split()}
+PLAIN_WORD = OTHER, 0.0
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE = re.compile(r"[^.,;:!?\n]+")
 
@@ -41,14 +44,14 @@ def stems(word: str) -> list[str]:
     return [word + "$", *(word[:k] for k in STEM_LETTERS if k <= len(word))]
 
 
-def _stem_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per stem the toxic and clean documents that hold it, and a 64-bit sketch of the words before it in toxic ones."""
-    for frame in frames:
+    for batch in batches:
         counts: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-        for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
+        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
             before: dict[str, int] = {}
             last = ""
-            for word in WORD.findall((text or "").lower()):
+            for word in WORD.findall((text.as_py() or "").lower()):
                 before[word] = before.get(word, 0) | 1 << (sum(map(ord, last)) * 31 + len(last)) % 63
                 last = word
             seen: dict[str, int] = {}
@@ -59,8 +62,7 @@ def _stem_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 row = counts[stem]
                 row[0 if toxic else 1] += 1
                 row[2] |= mask if toxic else 0
-        rows = [(stem, *row) for stem, row in counts.items()]
-        yield pd.DataFrame(rows, columns=["stem", "toxic", "clean", "before"])
+        yield pa.record_batch([pa.array(list(column)) for column in zip(*((stem, *row) for stem, row in counts.items()), strict=True)] or [[]] * 4, ["stem", "toxic", "clean", "before"])
 
 
 def learn_insults(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
@@ -76,11 +78,11 @@ def learn_insults(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float],
         return {}, 1.0
     share = F.when(F.col("toxic") == 1, min(1.0, SAMPLE / sizes[1])).otherwise(min(1.0, SAMPLE / sizes[0]))
     chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic")
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
 
     n = dict(chosen.groupBy("toxic").count().collect())
     n1, n0 = n.get(1, 0), n.get(0, 0)
-    counts = sample.mapInPandas(_stem_counts, "stem string, toxic long, clean long, before long")
+    counts = sample.mapInArrow(_stem_counts, "stem string, toxic long, clean long, before long")
     counts = counts.groupBy("stem").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b"), F.bit_count(F.bit_or("before")).alias("contexts"))
     odds = F.log((F.col("a") + 0.5) / (n1 + 1)) - F.log((F.col("b") + 0.5) / (n0 + 1))
     mean = (F.col("a") + F.col("b")) * (n1 / max(1, n1 + n0))
@@ -110,28 +112,28 @@ def _cutoff(rows: list[tuple[float, int, int]]) -> float:
 def toxicity_scorer(weights: dict[str, float]) -> Callable:
     """A column function: the summed scores of a text's clauses, 0 for null and empty texts."""
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         machine = Composed(AIMED, NEGATED, REPORTED)
         words = _Words(weights)
         for texts in batches:
-            yield pd.Series([_score((text or "").lower(), words, machine) for text in texts], dtype="float64")
+            yield pa.array([_score((text.as_py() or "").lower(), words, machine) for text in texts], pa.float64())
 
     return score
 
 
 class _Words(dict):
-    """The class and own weight of each word, looked up once; forgotten when there are too many words."""
+    """The class and own weight of each word, looked up once."""
 
     def __init__(self, weights: dict[str, float]) -> None:
         self.weights = weights
 
     def __missing__(self, word: str) -> tuple[int, float]:
-        if len(self) > 500_000:
-            self.clear()
         own = max((self.weights.get(stem, 0.0) for stem in stems(word)), default=0.0)
         kind = INSULT if own else KINDS.get(word, OTHER)
-        self[word] = found = kind, THREAT_WEIGHT if kind == THREAT else own
+        found = PLAIN_WORD if kind == OTHER else (kind, THREAT_WEIGHT if kind == THREAT else own)
+        if len(self) < REMEMBERED and len(word) <= SHORT:
+            self[word] = found
         return found
 
 
