@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import warnings
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ MARKERS = 60
 #: Wanted shares of words in the mixture, by language.
 TARGETS = {"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.16}
 TOLERANCE, MOST_STEPS = 1e-4, 60
+#: The mixture has at most so many times the words of the documents.
+BUDGET = 2.0
 
 
 def _vector(values: list[float]) -> Column:
@@ -79,51 +82,50 @@ def _rate(steps: list[list[float]]) -> Column:
 def fit_rates(members: DataFrame, targets: list[float]) -> Column:
     """The rate of a row of ``members`` (posterior array<double>, n_words), least squares by projected gradients.
 
-    Rows with equal probabilities always have equal rates, so the steps run over one row per distinct vector. Each
-    domain's gap counts in proportion to its scarcity, so that rare domains reach their targets as fast as common ones.
-    A warning names the gaps that remain if the targets can't be reached, as when no document belongs to a domain.
+    Rows with equal probabilities always have equal rates, so the steps run over one row per distinct vector. A step is
+    scaled by the curvature over the rows whose rate isn't 0: without rates that reach 0, one step meets all targets.
+    The mean rate by words is 1. A warning names the gaps that remain if the targets can't be reached, as when no
+    document belongs to a domain.
     """
     cells = stored(members.groupBy("posterior").agg(F.sum("n_words").cast("double").alias("mass")), "cells")
-    k = range(len(targets))
-    squares = cells.agg(F.sum("mass").alias("all"), *[F.sum(F.col("mass") * F.col("posterior")[a] * F.col("posterior")[b]).alias(f"s{a}_{b}") for a in k for b in k]).first()
-    if not squares["all"]:
+    total = cells.agg(F.sum("mass")).first()[0]
+    if not total:
         return F.lit(1.0)
-    curve = [[squares[f"s{a}_{b}"] / squares["all"] for b in k] for a in k]
-
-    def gaps(steps: list[list[float]]) -> list[float]:
-        kept = cells.withColumn("kept", F.col("mass") * _rate(steps) / squares["all"])
-        found = kept.agg(*[F.sum(F.col("kept") * F.col("posterior")[a]) for a in k]).first()
-        return [x - t for x, t in zip(found, targets, strict=True)]
+    k = range(len(targets))
+    share = [F.col("mass") * F.col("posterior")[a] / total for a in k]
 
-    def size_of(gap: list[float]) -> float:
-        return sum(g * g / s for g, s in zip(gap, shares, strict=True))
+    def state(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """How far each domain is above its target, and the curvature."""
+        rated = cells.withColumn("rate", _rate(steps))
+        open_ = (F.col("rate") > 0).cast("double")
+        sums = [F.sum(share[a] * F.col("rate")) for a in k] + [F.sum(share[a] * F.col("posterior")[b] * open_) for a in k for b in k]
+        found = np.array(rated.agg(*sums).first(), float)
+        return found[: len(k)] - targets, found[len(k) :].reshape(len(k), len(k))
 
     steps: list[list[float]] = []
-    gap, scale = gaps(steps), 1.0
-    shares = [max(g + t, 1e-9) for g, t in zip(gap, targets, strict=True)]
+    (gap, curve), scale = state(steps), 1.0
     for _ in range(MOST_STEPS):
-        if max(map(abs, gap)) < TOLERANCE:
+        if np.abs(gap).max() < TOLERANCE or scale < 1e-3:
             break
-        slope = [g / s for g, s in zip(gap, shares, strict=True)]
-        bent = [sum(curve[a][b] * slope[b] for b in k) for a in k]
-        size = scale * sum(g * b for g, b in zip(slope, bent, strict=True)) / (size_of(bent) or 1.0)
-        tried = [*steps, [size * g for g in slope]]
-        found = gaps(tried)
-        if size_of(found) < size_of(gap):
-            steps, gap, scale = tried, found, 1.0
+        step = scale * np.linalg.lstsq(curve, gap, rcond=1e-9)[0]
+        tried = [*steps, step.tolist()]
+        found, bent = state(tried)
+        if found @ found < gap @ gap:
+            steps, gap, curve, scale = tried, found, bent, min(1.0, 2 * scale)
         else:
             scale /= 2
-    if max(map(abs, gap)) >= TOLERANCE:
-        warnings.warn(f"the mixture misses its targets by {[round(g, 4) for g in gap]}", stacklevel=2)
+    if np.abs(gap).max() >= TOLERANCE:
+        warnings.warn(f"the mixture misses its targets by {gap.round(4).tolist()}", stacklevel=2)
     return _rate(steps)
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], budget: float = BUDGET) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_words, posterior (per domain, in the order of ``targets``), rate, copies.
 
     ``labelled`` (text, domain) teaches the domains. Rates are scaled so that the smallest positive one is 1: the mixture
-    repeats scarce domains and loses no document, unless its domains aren't wanted at all. ``copies`` is the rate,
-    rounded up or down by a hash of the doc_id so that it is right on average. If a domain has no labelled document, all
+    repeats scarce domains and loses no document, unless its domains aren't wanted at all. If that took more than
+    ``budget`` times the words of ``docs``, rates are scaled to this budget instead, and some documents of plentiful
+    domains stay out. ``copies`` is the rate, rounded up or down by a hash of the doc_id so that it is right on average. If a domain has no labelled document, all
     rates are 1. Null and empty texts have no words and don't count towards the shares.
     """
     total = sum(targets.values())
@@ -136,12 +138,18 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Data
     members = members.select("doc_id", F.col("w.n").alias("n_words"), F.col("w.d").alias("distinct_words"))
     members = stored(members.select("doc_id", "n_words", F.transform(chances, lambda p: F.round(p, 2)).alias("posterior")), "posteriors")
     rated = members.withColumn("rate", fit_rates(members, [t / total for t in targets.values()]))
-    least = rated.where("rate > 0 and n_words > 0").agg(F.min("rate")).first()[0] or 1.0
-    rated = rated.withColumn("rate", F.col("rate") / least)
+    rated = rated.withColumn("rate", F.col("rate") * _scale(rated, budget))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     return rated.withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
 
 
+def _scale(rated: DataFrame, budget: float) -> float:
+    """What makes the smallest positive rate 1, or less if the words times their rates would exceed the budget."""
+    found = rated.where("rate > 0 and n_words > 0").agg(F.min("rate"), F.sum(F.col("rate") * F.col("n_words"))).first()
+    words_ = rated.agg(F.sum("n_words")).first()[0]
+    return min(1 / found[0], budget * words_ / found[1]) if found[0] else 1.0
+
+
 def _languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled documents with their language as domain; about ``SAMPLE`` of them."""
     ids = labels.where("doc_id is not null").select("doc_id").distinct()
