@@ -59,12 +59,16 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     (null: 0); ties go to the smaller leaf_id. Rows without a tree_id belong to no tree and are left out. Null texts and roles count as empty; line breaks in roles become spaces.
     ``loss_spans`` are the (start, length) of the assistant's texts in ``formatted``, from 1 and in characters.
     """
-    members = paths(messages).join(messages.select("tree_id", "message_id", "role", "text", "score"), ["tree_id", "message_id"])
+    members = paths(messages)
+    scores = members.join(messages.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])
+    scores = scores.groupBy("tree_id", "leaf_id").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"))
+    best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")
+    chosen = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches).drop("score")
+    # Texts are fetched for the chosen paths only.
+    members = members.join(chosen, ["tree_id", "leaf_id"]).join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
     role = F.regexp_replace(F.coalesce("role", F.lit("")), "\n", " ")
     turn = F.struct((-F.col("up")).alias("at"), escape(role).alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text"))
-    whole = members.groupBy("tree_id", "leaf_id").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"), F.sort_array(F.collect_list(turn)).alias("turns"))
-    best = Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id")
-    whole = whole.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
+    whole = members.groupBy("tree_id", "leaf_id", "rank").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     marked = F.transform("turns", lambda t: F.concat(F.lit(START), t["role"], F.lit("\n"), t["text"], F.lit(END + "\n")))
     spans = F.aggregate(
         "turns",
