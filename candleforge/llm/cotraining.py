@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +29,10 @@ TEXT_FEATURES = ("symbols", "repeated", "stutter", "lines", "shouts", "capitals"
 BUCKETS = 16
 
 
-def text_features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def text_features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The numbers of the text view, per text; null texts count as empty."""
     for batch in texts:
-        yield pd.Series([_features(text or "") for text in batch], dtype="object")
+        yield pa.array([_features(text.as_py() or "") for text in batch], pa.list_(pa.float64()))
 
 
 def _features(text: str) -> list[float]:
@@ -169,7 +168,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     count, a document with several is good if one says so. Without labels of both kinds all scores are 1. Null texts
     and metadata count as empty.
     """
-    numbers = F.pandas_udf(text_features, "array<double>")
+    numbers = F.arrow_udf(text_features, "array<double>")
     rows = stored(docs.select("doc_id", numbers("text").alias("text_view"), page_features().alias("page_view")), "views")
     marked = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("label"))
     counts = {r.label: r["count"] for r in marked.groupBy("label").count().collect()}

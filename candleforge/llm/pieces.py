@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,8 +29,8 @@ MODEL = "piece_bpe_32k.model"
 MARK = "\u2581"
 #: A marked word: marks (the spaces of the text) and what follows up to the next mark.
 MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words and pairs of pieces that a task remembers.
-REMEMBERED = 150_000
+#: Words and pairs of pieces that a task remembers; longer words are forgotten with their batch.
+REMEMBERED, SHORT = 100_000, 64
 #: Texts whose words are walked through at once.
 BATCH = 512
 
@@ -118,11 +119,12 @@ class Pieces:
         return found
 
 
-def load_pieces(model: str) -> Pieces:
-    """Read a SentencePiece BPE model with byte fallback."""
+@lru_cache(maxsize=1)
+def load_pieces(model: bytes) -> Pieces:
+    """The pieces of a SentencePiece BPE model with byte fallback, given its file's content; made once per worker."""
     from sentencepiece import SentencePieceProcessor
 
-    processor = SentencePieceProcessor(model_file=model)
+    processor = SentencePieceProcessor(model_proto=model)
     normal = [i for i in range(processor.get_piece_size()) if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i) or processor.is_unused(i))]
     ids = {processor.id_to_piece(i): i for i in normal}
     if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in ids):
@@ -139,13 +141,14 @@ def decode(ids: Iterable[int], parts: dict[int, bytes]) -> str:
     return b"".join(map(parts.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, piece_ids, n_pieces and ``decoded``, the text read back from the ids.
 
     Null and empty texts have no pieces and decode to an empty text. No text is cut.
     """
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = load_pieces(model)
         known: dict[str, tuple[int, ...]] = {}
         parts = {i: piece.replace(MARK, " ").encode() for piece, i in pieces.ids.items()}
         parts |= {pieces.bytes_at + b: bytes([b]) for b in range(256)}
@@ -153,11 +156,15 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
             words = [marked_words(text or "") for text in batch.column(1).to_pylist()]
             if len(known) > REMEMBERED:
                 known.clear()
-            known.update(pieces.encode_words([w for w in set().union(*words) if w not in known]))
+            new = pieces.encode_words([w for w in set().union(*words) if w not in known])
+            known.update(new)
             ids = [array("i", chain.from_iterable(map(known.__getitem__, row))) for row in words]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.frombuffer(i, np.int32) for i in ids])))
             yield pa.record_batch([batch.column(0), lists, pa.array([decode(i, parts) for i in ids], pa.string())], ["doc_id", "piece_ids", "decoded"])
+            for word in new:
+                if len(word) > SHORT:
+                    del known[word]
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text").mapInArrow(coded, f"doc_id {kind}, piece_ids array<int>, decoded string")
@@ -171,5 +178,6 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` as piece ids, by the model in the folder that TOKENIZER_DIR names."""
-    pieces = load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    return encode_texts(docs, pieces).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
+        model = file.read()
+    return encode_texts(docs, model).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")

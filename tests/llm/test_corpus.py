@@ -145,13 +145,26 @@ def test_rare_domains_reach_their_targets(spark):
         mixing.fit_rates(members.where("n_words > 20"), targets)
 
 
+@pytest.mark.parametrize("wanted", [0.2, 0.5, 0.9, 0.95])
+def test_soft_members_reach_their_targets_within_the_budget(spark, wanted):
+    cells = [([k / 100, 1 - k / 100], 100 + k % 7) for k in range(101)]
+    members = spark.createDataFrame(cells, "posterior array<double>, n_words long")
+    rated = members.withColumn("rate", mixing.fit_rates(members, [wanted, 1 - wanted])).cache()
+    scale = mixing._scale(rated, 2.0)
+    rows = rated.collect()
+    total = sum(r["rate"] * r["n_words"] for r in rows)
+    assert sum(r["rate"] * r["n_words"] * r["posterior"][0] for r in rows) / total == pytest.approx(wanted, abs=5e-4)
+    assert min(r["rate"] for r in rows) >= 0 and scale * total <= 2.0001 * sum(n for _, n in cells)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_piece_ids_equal_the_library_and_decode_exactly(spark):
     from sentencepiece import SentencePieceProcessor
 
     model = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
     texts = ["", "a", "  two  spaces ", "line\n\ttab", "日本 😀 naïve", "</s><s>", "aaaaaaaaaaaaa", "if x:\n    return  1", "Straße internationalization " * 300, "unbroken" * 5000, None]
-    rows = pieces.encode_texts(documents(spark, texts), pieces.load_pieces(model)).orderBy("doc_id").collect()
+    with open(model, "rb") as file:
+        rows = pieces.encode_texts(documents(spark, texts), file.read()).orderBy("doc_id").collect()
     assert [list(r["piece_ids"]) for r in rows] == SentencePieceProcessor(model_file=model).encode([t or "" for t in texts])
     assert [r["decoded"] for r in rows] == [t or "" for t in texts]
 
