@@ -16,6 +16,7 @@ from candleforge.operators.markets import resolve_symbols
 from candleforge.plans import marts
 from candleforge.session import new_work_dir
 from candleforge.sources import lake, pages
+from candleforge.sources.builds import Builds
 from candleforge.sources.tables import read_table
 
 SILVER_STORED = T.StructType(list(schemas.SILVER_KLINES.fields) + [T.StructField("_source_file", T.StringType()), T.StructField("_origin", T.IntegerType())])
@@ -151,16 +152,19 @@ def backfill_load(spark: SparkSession, data_dir: str, since_ms: int | None = Non
 
 
 def store_gold(stg: DataFrame, coins: DataFrame, folder: str, stop_on_test_failure: bool = False) -> dict[str, DataFrame]:
-    """Store ``fact_candles``, ``mart_volatility``, ``dim_coin`` and the ``test_report`` in ``folder`` and read them back.
+    """Build ``fact_candles``, ``mart_volatility``, ``dim_coin`` and the ``test_report`` anew in ``folder``.
 
     The tests (accepted values, then not-null) run last; after the first failure
-    no other test runs, and with ``stop_on_test_failure`` the job raises.
+    no other test runs, and with ``stop_on_test_failure`` the job raises and the
+    models of the last build stay in place. ``gold_models`` reads them in any session.
     """
     models: dict[str, DataFrame] = {}
+    builds = Builds(stg.sparkSession, folder)
+    build = builds.start()
 
     def store(name: str, model: DataFrame) -> None:
-        model.write.parquet(f"{folder}/{name}")
-        models[name] = stg.sparkSession.read.schema(model.schema).parquet(f"{folder}/{name}")
+        model.write.parquet(f"{build}/{name}")
+        models[name] = stg.sparkSession.read.schema(model.schema).parquet(f"{build}/{name}")
 
     store("fact_candles", gold.fact_candles(stg))
     store("mart_volatility", marts.mart_from_stg(stg))
@@ -170,24 +174,31 @@ def store_gold(stg: DataFrame, coins: DataFrame, folder: str, stop_on_test_failu
         quality.Check("not_null", lambda: quality.not_null_checks({"stg_klines": stg, **models}).filter(F.col("null_rows") > 0)),
     ]
     store("test_report", quality.quality_gate(stg.sparkSession, checks, raise_on_failure=stop_on_test_failure))
+    builds.publish(build, list(models))
     return models
 
 
+def gold_models(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The gold models of the newest build in ``folder``, by name."""
+    return Builds(spark, folder).tables()
+
+
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,
     since_ms: int | None = None,
     until_ms: int | None = None,
     stop_on_test_failure: bool = False,
+    gold_dir: str | None = None,
 ) -> DataFrame:
     """Daily job: incremental backfill of ``[since_ms, until_ms)``, then rebuild, store and test the gold models.
 
-    Returns the stored candle fact.
+    ``gold_dir`` is where the models have their lasting place, by default a new folder. Returns the stored candle fact.
     """
     work = new_work_dir(spark, "daily")
     out = backfill(spark, data_dir, work, since_ms, until_ms)
     stg = read_silver(spark, out["silver_path"])
-    return store_gold(stg, coin_snapshots(spark, data_dir), work, stop_on_test_failure)["fact_candles"]
+    return store_gold(stg, coin_snapshots(spark, data_dir), gold_dir or work + "/gold", stop_on_test_failure)["fact_candles"]
 
 
 # -- coins --------------------------------------------------------------------

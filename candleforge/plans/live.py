@@ -170,25 +170,26 @@ def signal_expiry(spark: SparkSession, data_dir: str, as_of=AS_OF_DEFAULT, days:
 
 
 def expire_signals(spark: SparkSession, path: str, as_of, days: int, staging_root: str) -> None:
-    """Retention on the signals table, partitioned by day first.
+    """Retention on the signals table, partitioned by day, run and micro-batch.
 
-    Days before the limit are removed whole.  The day that the limit falls in is
-    staged with what it keeps, removed, and written back.
+    What the touched days keep is staged first and replaces their partitions one by one; only then are partitions
+    removed of which nothing is kept. A job that stops midway may leave expired signals, never lose others.
     """
     from candleforge.streaming.consumer import SIGNALS_SCHEMA
+    parts = ["detected_date", "_run", "_batch_id"]
     keys = [T.StructField("_run", T.StringType()), T.StructField("_batch_id", T.LongType())]
     stored = lake.read_or_empty(spark, path, T.StructType([*SIGNALS_SCHEMA.fields, *keys]))
     first_kept_day = (as_epoch_seconds(as_of) - days * 86_400) // 86_400
     touched = stored.filter(F.unix_date(F.col("detected_date")) <= F.lit(first_kept_day))
-    gone = [r[0] for r in touched.select("detected_date").distinct().collect()]
     kept = sig.expire(touched, ts_lit(as_epoch_seconds(as_of)), days)
     staged = staging_root.rstrip("/") + "/expiry-" + uuid.uuid4().hex[:12]
     kept.write.parquet(staged)
-    for day in gone:
-        lake.remove_folder(spark, f"{path.rstrip('/')}/detected_date={day}")
-    back = spark.read.schema(kept.schema).parquet(staged)
-    if not back.isEmpty():
-        lake.append_table(back, path, ["detected_date", "_run", "_batch_id"])
+    kept = spark.read.schema(kept.schema).parquet(staged)
+    gone = touched.select(*parts).distinct().join(kept.select(*parts).distinct(), parts, "left_anti").collect()
+    if not kept.isEmpty():
+        lake.overwrite_partitions(kept, path, parts)
+    for day, run, batch in gone:
+        lake.remove_folder(spark, f"{path.rstrip('/')}/detected_date={day}/_run={run}/_batch_id={batch}")
     lake.remove_folder(spark, staged)
 
 

@@ -1,8 +1,10 @@
 """The tick producer: raw WebSocket frames as a stream -> validated ticks on the tick topic.
 
 Each micro-batch classifies its frames (tick, skipped, dead letter),
-publishes the ticks as JSON values keyed ``exchange:symbol:interval`` (LZ4,
-spread by frame, so that a busy market fills several files), and writes the dead letters.  Outputs of
+publishes the ticks as JSON values keyed ``exchange:symbol:interval`` (LZ4), and
+writes the dead letters. Files are dealt by key: each holds whole markets, or a
+range of one busy market's frames, and file by file every market's ticks stand
+in frame order.  Outputs of
 a batch are written to that batch's own partition, so a replayed batch
 replaces rather than repeats its records.  With no message-bus connector on
 the classpath the topic is a folder of JSON files; ``publish_stream`` is the
@@ -54,7 +56,8 @@ class TickProducer:
                 F.to_json(F.struct(*fr.TICK_OUTPUT)).alias("value"),
                 *fr.TICK_OUTPUT,
             )
-            out = records.repartition(self.topic_partitions, "frame_id").withColumns({"_run": F.lit(run), "_batch_id": F.lit(batch_id)})
+            ordered = records.repartitionByRange(self.topic_partitions, "key", "frame_id").sortWithinPartitions("key", "frame_id")
+            out = ordered.withColumns({"_run": F.lit(run), "_batch_id": F.lit(batch_id)})
             (
                 out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .option("compression", "lz4").partitionBy("_run", "_batch_id").json(self.topic_path)

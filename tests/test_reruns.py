@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from candleforge.functions.jsonvalid import json_double
 from candleforge.operators.analysis import _pearson
+from candleforge.plans.audits import gold_build
+from candleforge.plans.ingest import gold_models
 from candleforge.plans.live import expire_signals, tick_stream_read
+from candleforge.schemas import WS_FRAMES
 from candleforge.sources import lake, pages
+from candleforge.sources.builds import Builds
 from candleforge.streaming.consumer import SIGNALS_SCHEMA, ConsumerPaths, TickConsumer
+from candleforge.streaming.producer import PUBLISHED_SCHEMA, TickProducer
 from test_consumer import stream
+from test_frames_topic import base_message, frames_df
 from test_signals import record, write_files
 
 
@@ -83,3 +89,34 @@ def test_a_constant_series_has_no_correlation(spark):
     same, other = [0.6931471805599453] * 29, [float(k) for k in range(29)]
     row = spark.createDataFrame([(same, other)], "a array<double>, b array<double>").select(_pearson(F.col("a"), F.col("b")), _pearson(F.col("b"), F.col("b"))).first()
     assert row[0] is None and abs(row[1] - 1) < 1e-12
+
+
+def test_a_rebuild_replaces_all_tables_and_a_failed_one_none(spark, scratch):
+    builds = Builds(spark, scratch + "/gold")
+    assert builds.tables() == {}
+    for n in (3, 5):
+        build = builds.start()
+        spark.range(n).write.parquet(build + "/one")
+        spark.range(n + 1).write.parquet(build + "/two")
+        builds.publish(build, ["one", "two"])
+    spark.range(9).write.parquet(builds.start() + "/one")
+    later = Builds(spark, scratch + "/gold").tables()
+    assert {name: rows.count() for name, rows in later.items()} == {"one": 5, "two": 6}
+
+
+def test_gold_can_be_built_again_in_its_place(spark, scratch, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    first = sorted(map(tuple, gold_build(spark, folder, scratch).collect()))
+    assert first and sorted(map(tuple, gold_build(spark, folder, scratch).collect())) == first
+    assert set(gold_models(spark, scratch)) == {"fact_candles", "mart_volatility", "dim_coin", "test_report"}
+
+
+def test_ticks_stand_in_frame_order_file_by_file(spark, scratch):
+    busy, quiet = [base_message(n=k) for k in range(300)], [base_message(s="ABCBTC", n=k) for k in range(9)]
+    frames_df(spark, [*busy[:150], *quiet, *busy[150:]]).repartition(5).write.parquet(scratch + "/ws_frames.parquet")
+    producer = TickProducer(spark, scratch + "/out", topic_partitions=4)
+    producer.start(spark.readStream.schema(WS_FRAMES).parquet(scratch + "/ws_frames.parquet"), available_now=True)
+    files = sorted({r[0] for r in producer.published().select(F.input_file_name()).collect()})
+    assert len(files) == 4
+    seen = [(r["key"], r["frame_id"]) for f in files for r in spark.read.schema(PUBLISHED_SCHEMA).json(f).coalesce(1).collect()]
+    assert seen == sorted(seen) and len(seen) == 309
