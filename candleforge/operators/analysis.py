@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleforge.functions.rounding import round_half_even as rnd
-from candleforge.functions.timecols import hour_of_day, utc_date, utc_hour
+from candleforge.functions.timecols import ACCEPTED_INTERVALS, hour_of_day, utc_date, utc_hour
 from candleforge.operators.gold import SERIES, daily_candles
 from candleforge.operators.scans import DAY, HOUR, pct_change, recent_candles, trend_and_vol
 
@@ -207,3 +207,24 @@ def bull_bear_ratio(fact: DataFrame, as_of, days: int = 30) -> DataFrame:
         rnd(F.col("bull") * F.lit(100.0) / F.col("total"), 1).alias("pct_bull"),
         rnd((F.lit(1.0) - F.col("bull") / F.col("total")) * F.lit(100.0), 1).alias("pct_bear"),
     ).orderBy(F.col("pct_bull").desc(), *SERIES)
+
+
+def exchange_spread(stg: DataFrame) -> DataFrame:
+    """Per symbol and hour, where its price was lowest and highest and how far apart, if two exchanges had one.
+
+    An exchange's price is the close of the candle that closed last in the hour, of whatever interval.
+    """
+    priced = stg.where((F.col("close") > 0) & (F.col("close") < float("inf")) & F.col("interval").isin(ACCEPTED_INTERVALS))
+    priced = priced.where("exchange is not null and symbol is not null")
+    last = F.struct(-F.unix_seconds("close_time"), -F.unix_seconds("open_time"), "interval")
+    prices = priced.groupBy("symbol", utc_hour(F.col("close_time")).alias("hour"), "exchange").agg(F.min_by("close", last).alias("price"))
+    found = prices.groupBy("symbol", "hour").agg(
+        F.count("*").alias("exchanges"),
+        F.min(F.struct("price", "exchange")).alias("low"),
+        F.min(F.struct((-F.col("price")).alias("price"), "exchange")).alias("high"),
+    )
+    low, high = F.col("low.price"), -F.col("high.price")
+    return found.where("exchanges > 1").select(
+        "symbol", "hour", "exchanges", F.col("low.exchange").alias("low_exchange"), low.alias("low_price"),
+        F.col("high.exchange").alias("high_exchange"), high.alias("high_price"), ((high - low) / low * 100).alias("spread_pct"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,22 @@ def thin_symbols(stg: DataFrame, as_of, minimum: int = 1_000) -> DataFrame:
     return s.filter(F.col("candles_24h") < F.lit(minimum))
 
 
+def feed_lag(ticks: DataFrame, late_ms: int = 300_000) -> DataFrame:
+    """Per exchange and five minutes, how long after their event time the ticks arrived. Late ticks count too."""
+    arrived = F.unix_millis("timestamp")
+    start = F.timestamp_seconds(F.floor(arrived / 300_000) * 300)
+    lags = ticks.select("exchange", "symbol", "interval", start.alias("window_start"), (arrived - F.col("ts")).alias("lag"))
+
+    def reached_by(share: float) -> Column:
+        return F.expr(f"cast(percentile_disc({share}) within group (order by lag) as bigint)")
+
+    return lags.groupBy("exchange", "window_start").agg(
+        F.count("*").alias("ticks"), F.count_distinct("symbol", "interval").alias("series"),
+        reached_by(0.5).alias("median_lag_ms"), reached_by(0.99).alias("p99_lag_ms"), F.max("lag").alias("max_lag_ms"),
+        F.count_if(F.col("lag") > late_ms).alias("late_ticks"),
+    )
+
+
 def accepted_values(stg: DataFrame, fact: DataFrame) -> DataFrame:
     """Offending values with their row counts for the two accepted-values rules."""
     bad_interval = stg.filter(F.col("interval").isNotNull() & ~F.col("interval").isin(ACCEPTED_INTERVALS)).select(

@@ -82,10 +82,10 @@ def _store_silver(spark, bronze_rows: DataFrame, path: str) -> None:
     lake.create_table(stg.select(*[f.name for f in SILVER_STORED.fields]), path, ["_partition_date"])
 
 
-def upsert_silver(spark: SparkSession, silver_path: str, updates: DataFrame, staging_root: str) -> None:
+def upsert_silver(spark: SparkSession, silver_path: str, updates: DataFrame, staging_root: str, origin: int = FROM_PAGE) -> None:
     """Merge silver-typed versions (with ``_source_file``) into stored silver on the candle key."""
     lake.merge_partitions(
-        spark, silver_path, SILVER_STORED, updates.withColumn("_origin", F.lit(FROM_PAGE)), silver.CANDLE_KEY,
+        spark, silver_path, SILVER_STORED, updates.withColumn("_origin", F.lit(origin)), silver.CANDLE_KEY,
         silver.version_order("_origin"), "_partition_date", staging_root,
     )
 

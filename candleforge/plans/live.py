@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from candleforge import AS_OF_DEFAULT, schemas
 from candleforge.functions.timecols import as_epoch_seconds, ts_lit
-from candleforge.operators import serving
+from candleforge.operators import quality, serving
 from candleforge.operators import signals as sig
 from candleforge.plans import ingest, marts
 from candleforge.session import new_work_dir
@@ -23,6 +23,7 @@ from candleforge.sources import frames as fr
 from candleforge.sources import lake, topic
 from candleforge.sources.tables import read_stream, read_table
 from candleforge.streaming.consumer import ConsumerPaths, TickConsumer
+from candleforge.streaming import recovery
 from candleforge.streaming.producer import TickProducer
 
 LIVE_OUTPUT = ["exchange", "symbol", "interval", "open_time", "close_time", "open", "high", "low", "close",
@@ -110,8 +111,12 @@ def tick_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_or_empty(spark, root + "/ticks", schema).dropDuplicates(topic.POSITION)
 
 
+def feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feed_lag(tick_stream_read(spark, data_dir))
+
+
 def run_consumer(spark: SparkSession, data_dir: str, landing: bool = True, signals: bool = True,
-                 base_silver: bool = False) -> TickConsumer:
+                 base_silver: bool = False, failing_attempts: int = 0) -> TickConsumer:
     """Run the tick consumer over the whole topic in a fresh folder and return it for reading."""
     root = new_work_dir(spark, "consumer")
     paths = ConsumerPaths(root)
@@ -122,6 +127,8 @@ def run_consumer(spark: SparkSession, data_dir: str, landing: bool = True, signa
         ingest._store_silver(spark, base, paths.base_silver)
         ingest._store_silver(spark, base, paths.merged_silver)
     consumer = TickConsumer(spark, paths)
+    if failing_attempts:
+        consumer.sink = recovery.failing_first(consumer.flush_closed, failing_attempts)
     consumer.start(read_stream(spark, data_dir, "tick_topic"), available_now=True, landing=landing, signals=signals)
     return consumer
 
@@ -146,6 +153,23 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consumer_flush_dead_letters(spark: SparkSession, data_dir: str, failing_attempts: int = 3) -> DataFrame:
+    """What the consumer sets aside when its sink fails ``failing_attempts`` times in a row for every micro-batch."""
+    letters = run_consumer(spark, data_dir, signals=False, failing_attempts=failing_attempts).dead_letter_table()
+    return letters.where("reason = 'flush_failed_exhausted'").select(
+        *topic.POSITION, F.col("seen_at").alias("timestamp"), "reason", "error", "raw_b64", "topic", "ts_utc"
+    )
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After an outage in which the consumer stored nothing: its dead letters replayed into stored silver."""
+    consumer = run_consumer(spark, data_dir, signals=False, failing_attempts=3)
+    silver_path = consumer.paths.root + "/stored_silver"
+    ingest._store_silver(spark, read_table(spark, data_dir, "bronze_klines"), silver_path)
+    recovery.replay_letters(consumer, silver_path)
+    return recovery.replayed_rows(consumer, silver_path)
+
+
 def _stats(spark, data_dir) -> DataFrame:
     return run_consumer(spark, data_dir, landing=False).stats_table()
 

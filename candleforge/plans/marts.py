@@ -126,6 +126,10 @@ def regime_batch_job(spark: SparkSession, data_dir: str, as_of=AS_OF_DEFAULT, da
     return regime.filter(F.col("trade_date") >= ts_lit(first_day))
 
 
+def exchange_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.exchange_spread(stg(spark, data_dir))
+
+
 # -- research scans -----------------------------------------------------------
 
 def unusual_volume(spark, data_dir, as_of=AS_OF_DEFAULT, days: int = 30):

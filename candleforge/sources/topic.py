@@ -77,6 +77,24 @@ def tick_dead_letters(records: DataFrame) -> DataFrame:
     ])
 
 
+def failed_flush_letters(records: DataFrame, error: str) -> DataFrame:
+    """Dead letters of the closed candles among ``records``, with each record's exact bytes, when no sink took them."""
+    return select_where(classify_records(records), (F.col("outcome") == "tick") & F.col("is_closed"), [
+        "partition", "offset",
+        F.lit("flush_failed_exhausted").alias("reason"),
+        F.lit(error).alias("error"),
+        raw_base64(F.col("value")).alias("raw_b64"),
+        "topic",
+        iso_utc_now().alias("ts_utc"),
+        F.col("timestamp").alias("seen_at"),
+    ])
+
+
+def letters_as_records(letters: DataFrame) -> DataFrame:
+    """Dead letters as the topic's records again."""
+    return letters.select("partition", "offset", "topic", F.col("seen_at").alias("timestamp"), F.unbase64("raw_b64").alias("value"))
+
+
 def closed_candles(ticks: DataFrame) -> DataFrame:
     """Closed ticks shaped as bronze rows (epoch-ms times, no source file)."""
     return ticks.filter(F.col("is_closed")).select(

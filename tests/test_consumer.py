@@ -3,12 +3,15 @@
 The records are made up for the tests.
 """
 
+import base64
 import json
 import os
 
 from pyspark.sql import functions as F
 
 from candleforge import schemas
+from candleforge.plans import ingest, live
+from candleforge.streaming import recovery
 from candleforge.streaming.consumer import ConsumerPaths, TickConsumer
 from test_signals import record, write_files
 
@@ -46,28 +49,48 @@ def test_live_table_keeps_newest_tick_and_rerun_adds_nothing(spark, scratch):
     assert consumer.live_table().count() == 2 and consumer.silver_table().count() == 1
 
 
-class FailingConsumer(TickConsumer):
-    def flush_closed(self, closed_ticks, batch_id):
-        raise OSError("sink unavailable")
-
-
 def test_flush_failures_are_dead_lettered(spark, scratch):
-    recs = [record("ABC/BTC", m, 3.0, 1.0, offset=m) for m in range(3)]
-    src = os.path.join(scratch, "topic")
-    write_files(spark, src, recs, 1)
-    paths = ConsumerPaths(os.path.join(scratch, "c"))
-    consumer = FailingConsumer(spark, paths, flush_waits=(0.0, 0.0))
-    consumer.start(stream(spark, src), available_now=True, signals=False)
-    dead = consumer.dead_letter_table().filter(F.col("reason") == "flush_failed_exhausted").collect()
-    assert sorted(r["offset"] for r in dead) == [0, 1, 2]
-    assert all("3 attempts" in r["error"] for r in dead)
+    recs = [record("ABC/BTC", m, 3.0, 1.0, offset=m) for m in range(3)] + [record("ABC/BTC", 3, 3.0, 1.0, offset=3, closed=False)]
+    broken = (*recs[0][:1], b"\xff{", *recs[0][2:4], 9, *recs[0][5:])
+    write_files(spark, os.path.join(scratch, "topic"), [*recs, broken, recs[0]], 2)
+    for failures, lettered in ((2, []), (3, [0, 1, 2])):
+        consumer = TickConsumer(spark, ConsumerPaths(os.path.join(scratch, f"c{failures}")), flush_waits=(0.0, 0.0))
+        consumer.sink = recovery.failing_first(consumer.flush_closed, failures)
+        consumer.start(stream(spark, os.path.join(scratch, "topic")), available_now=True, signals=False)
+        letters = {r["offset"]: r for r in consumer.dead_letter_table().collect()}
+        assert sorted(letters) == [*lettered, 9] and letters[9]["reason"] == "decode_error"
+        assert all(base64.b64decode(letters[k]["raw_b64"]) == recs[k][1] and letters[k]["topic"] == recs[k][2] for k in lettered)
+        assert all("3 attempts" in letters[k]["error"] for k in lettered)
+        assert consumer.silver_table().count() == 3 - len(lettered)
+
+
+def test_replay_equals_a_run_without_an_outage(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    merged = live.stream_silver_merge(spark, d)
+    replayed = live.dead_letter_replay(spark, d)
+    keys = live.tick_consumer(spark, d).select("exchange", "symbol", "interval", "open_time")
+    want = merged.join(keys, keys.columns, "left_semi")
+    assert replayed.count() == keys.count() > 0
+    assert replayed.exceptAll(want.select(*replayed.columns)).count() == 0
+
+
+def test_a_second_replay_changes_nothing_and_invalid_letters_stay(spark, scratch):
+    recs = [record("ABC/BTC", m, 3.0, 1.0, offset=m) for m in range(2)]
+    broken = (*recs[0][:1], b"{", *recs[0][2:4], 9, *recs[0][5:])
+    write_files(spark, os.path.join(scratch, "topic"), [*recs, broken], 1)
+    consumer = TickConsumer(spark, ConsumerPaths(os.path.join(scratch, "c")), flush_waits=(0.0, 0.0))
+    consumer.sink = recovery.failing_first(consumer.flush_closed, 3)
+    consumer.start(stream(spark, os.path.join(scratch, "topic")), available_now=True, signals=False)
+    silver = os.path.join(scratch, "silver")
+    for _ in range(2):
+        recovery.replay_letters(consumer, silver)
+        assert ingest.read_silver(spark, silver).count() == recovery.replayed_rows(consumer, silver).count() == 2
+        assert [r["offset"] for r in recovery.pending_letters(consumer).collect()] == [9]
 
 
 def test_signal_expiry_drops_old_signals(spark, data_root):
     from datetime import datetime, timedelta
 
-    from candleforge.plans import live
-
     d = os.path.join(data_root, "sf0.01")
     as_of = "2026-12-04 00:00:00"
     kept = live.signal_expiry(spark, d, as_of=as_of)
