@@ -16,19 +16,24 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candleforge.llm.bloom import Bloom, build_bloom
-from candleforge.llm.shingles import mixed
+from candleforge.llm.shingles import from_planes, mixed, planes
 from candleforge.llm.tables import read_table, stored
 
 #: The share of documents in the sample; a phrase is proposed if it occurs there this often.
 SAMPLED, PROPOSED = 1 / 16, 2
 #: Words that a task looks at together, and bytes of a text that it splits at once.
 CHUNK, SLICE = 1 << 20, 1 << 22
+#: Border hashes that a task sums up at once.
+HELD = 1 << 22
 COUNTS = "lang string, phrase string, hash long, n long"
+#: Counts dealt by hash; those of the border are packed, many to a row.
+DEALT = f"{COUNTS}, part int, hashes binary, counts binary"
 #: A-Z to lower case, marks that end a piece to full stops, tabs to spaces.
 PLAIN = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -107,18 +112,33 @@ def _rows(n: np.ndarray, langs: list[str] | None = None, phrases: list[bytes] |
     return pa.record_batch([none if langs is None else pa.array(langs, pa.string()), named, keys, pa.array(n.astype(np.int64))], ["lang", "phrase", "hash", "n"])
 
 
-def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of wanted phrases (lang, phrase, hash) and of the border (hash); in the first pass also of all words, as ''."""
+def _dealt(rows: pa.RecordBatch, parts: np.ndarray, packed: list[tuple[bytes, bytes]] | None = None) -> pa.RecordBatch:
+    sides = [pa.nulls(len(parts), pa.binary())] * 2 if packed is None else [pa.array(side, pa.binary()) for side in zip(*packed, strict=True)]
+    return pa.record_batch([*rows.columns, pa.array(parts.astype(np.int32)), *sides], [*rows.schema.names, "part", "hashes", "counts"])
+
+
+def _border(hashes: np.ndarray, bits: int) -> pa.RecordBatch:
+    """The counts of ``hashes``, one row for each value of their first ``bits``."""
+    hashes, n = np.unique(hashes, return_counts=True)
+    parts = hashes >> np.uint64(64 - bits)
+    cuts = np.flatnonzero(np.diff(parts)) + 1
+    packed = [(planes(h), planes(k)) for h, k in zip(np.split(hashes, cuts), np.split(n.astype(np.int64), cuts), strict=True)]
+    return _dealt(_rows(np.zeros(len(packed))), parts[np.append(0, cuts)], packed)
+
+
+def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Counts of wanted phrases (lang, phrase, hash) and of the border (packed); in the first pass also of all words, as ''."""
     for words, langs, at, owner in _chunks(batches):
         of_word = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
         of_lang = np.array([xxhash.xxh64_intdigest(x, 1) for x in langs], np.uint64)
         inside = at > 0
         if now.first:
             total = np.bincount(owner[inside], minlength=len(langs))
-            yield _rows(total, langs, [b""] * len(langs))
+            yield _dealt(_rows(total, langs, [b""] * len(langs)), np.zeros(len(langs)))
         single = mixed(of_word[at] ^ of_lang[owner])
         keys, valid = single, inside
         known, fresh = np.ones(len(at) + 1, bool), np.full(len(at) + 1, now.first)
+        rare: list[np.ndarray] = []
         for k in range(1, longest + 1):
             if k > 1:
                 keys = mixed(keys[:-1] * STEP + single[k - 1 :])
@@ -132,12 +152,49 @@ def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int) -> Iter
                     first, n = _same([owner[found], *(at[found + j] for j in range(k))])
                     spots = found[first]
                     parts = [[words[w] for w in at[spots + j].tolist()] for j in range(k)]
-                    yield _rows(n, [langs[x] for x in owner[spots].tolist()], [*map(b" ".join, zip(*parts, strict=True))], keys[spots])
+                    rows = _rows(n, [langs[x] for x in owner[spots].tolist()], [*map(b" ".join, zip(*parts, strict=True))], keys[spots])
+                    yield _dealt(rows, keys[spots] >> np.uint64(64 - bits))
             else:
                 known = fresh = valid
-            hashes, n = np.unique(keys[border], return_counts=True)
-            if len(n):
-                yield _rows(n, hashes=hashes)
+            rare.append(keys[border])
+        if sum(map(len, rare)):
+            yield _border(np.concatenate(rare), bits)
+
+
+def _summed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The border's hashes that occur ``least`` times, from rows that come part by part; other counts as they are."""
+    part, held, hashes, counts = None, 0, [], []
+
+    def merge() -> None:
+        h, n = np.concatenate(hashes), np.concatenate(counts)
+        order = np.argsort(h)
+        h = h[order]
+        starts = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
+        hashes[:], counts[:] = [h[starts]], [np.add.reduceat(n[order], starts)]
+
+    def frequent() -> pa.RecordBatch:
+        merge()
+        (h,), (n,) = hashes, counts
+        hashes.clear(), counts.clear()
+        return _rows(n[n >= least], hashes=h[n >= least])
+
+    for batch in batches:
+        packed = batch.column("hashes").is_valid()
+        yield batch.filter(pc.invert(packed)).select(["lang", "phrase", "hash", "n"])
+        rows = batch.filter(packed).select(["part", "hashes", "counts"])
+        for now, h, n in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+            if now != part and hashes:
+                yield frequent()
+                held = 0
+            part = now
+            hashes.append(from_planes(h, np.uint64))
+            counts.append(from_planes(n, np.int64))
+            held += len(hashes[-1])
+            if held > HELD:
+                merge()
+                held = 0
+    if hashes:
+        yield frequent()
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -149,10 +206,14 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
     """
     spark = docs.sparkSession
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
+    bits = (8 * tasks).bit_length()
 
     def counts(of: DataFrame, now: Pass, atleast: int, label: str) -> DataFrame:
         shared = spark.sparkContext.broadcast(now)
-        rows = of.mapInArrow(lambda batches: _counted(batches, shared.value, longest), COUNTS)
+        dealt = of.mapInArrow(lambda batches: _counted(batches, shared.value, longest, bits), DEALT)
+        dealt = dealt.repartition(tasks, "part").sortWithinPartitions("part")
+        rows = dealt.mapInArrow(lambda batches: _summed(batches, atleast), COUNTS)
         total = rows.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n"))
         return stored(total.where((F.col("n") >= atleast) | (F.col("phrase") == "")), label)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleforge.llm.components import connected_components
-from candleforge.llm.shingles import shingle_sets
+from candleforge.llm.shingles import from_planes, planes, shingle_sets
 from candleforge.llm.tables import read_table, small_side, stored, without
 
 #: Shingles found in this many documents or more count as equally frequent, which bounds what a task holds of each.
@@ -85,15 +85,6 @@ def _head(percent: int) -> Column:
     return n - F.ceil(n * percent / 100) + 1
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit values byte plane by byte plane, which compresses well for sorted or small values."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
-
-
 def _packed(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterator[pa.RecordBatch]:
     """Shingles and their documents, packed by the hashes' first ``bits``; set sizes go to parts below 0."""
     sets: list[np.ndarray] = []
@@ -110,7 +101,7 @@ def _packed(batches: Iterator[pa.RecordBatch], width: int, bits: int) -> Iterato
         parts = [-1 - ids[0] % (1 << bits), *(int(h[0] >> np.uint64(64 - bits)) for h, _ in pieces)]
         pieces = [(sizes, own), *pieces]
         sets.clear(), ids.clear()
-        return pa.record_batch([pa.array(parts, pa.int32()), pa.array([_planes(h) for h, _ in pieces], pa.binary()), pa.array([_planes(i) for _, i in pieces], pa.binary())], ["part", "hashes", "ids"])
+        return pa.record_batch([pa.array(parts, pa.int32()), pa.array([planes(h) for h, _ in pieces], pa.binary()), pa.array([planes(i) for _, i in pieces], pa.binary())], ["part", "hashes", "ids"])
 
     held = 0
     for batch in batches:
@@ -156,15 +147,15 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for now, packed_hashes, packed_ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if now < 0:
-                sizes = _values(packed_hashes, np.uint64)
-                yield batch_of(np.zeros(len(sizes)), sizes, _values(packed_ids, np.int64))
+                sizes = from_planes(packed_hashes, np.uint64)
+                yield batch_of(np.zeros(len(sizes)), sizes, from_planes(packed_ids, np.int64))
                 continue
             if now != part and hashes:
                 yield counted(last=True)
                 frequent = frequent[:0]
             part = now
-            hashes.append(_values(packed_hashes, np.uint64))
-            ids.append(_values(packed_ids, np.int64))
+            hashes.append(from_planes(packed_hashes, np.uint64))
+            ids.append(from_planes(packed_ids, np.int64))
             held += len(ids[-1])
             if held > TASK_ENTRIES:
                 yield counted(last=False)
