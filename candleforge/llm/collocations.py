@@ -2,7 +2,7 @@
 
 A sample proposes phrases. One pass over all texts counts these, and also the negative border: phrases that weren't
 proposed although all their parts were. A border phrase that turns out frequent is a failure of the sample; further
-passes count the failures and the border that they open, until no pass finds any.
+passes count the failures and all longer phrases that they may open, until no pass finds any.
 
 Proposed phrases are counted by their words. The border is counted by 64-bit hashes, which takes little room; equal
 hashes can only make it look more frequent, and its frequent phrases are counted by their words in the next pass.
@@ -16,7 +16,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +31,8 @@ CHUNK, SLICE = 1 << 20, 1 << 22
 #: Border hashes that a task sums up at once.
 HELD = 1 << 22
 COUNTS = "lang string, phrase string, hash long, n long"
-#: Counts dealt by hash; those of the border are packed, many to a row.
-DEALT = f"{COUNTS}, part int, hashes binary, counts binary"
+#: Counts packed by the first bits of their phrases' hashes. The border has no names, which are joined by line breaks.
+PACKED = "part int, lang string, names binary, hashes binary, counts binary"
 #: A-Z to lower case, marks that end a piece to full stops, tabs to spaces.
 PLAIN = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -51,14 +50,6 @@ class Pass:
     first: bool = True
 
 
-class _Numbers(dict):
-    """Numbers things in the order in which they come."""
-
-    def __missing__(self, thing: object) -> int:
-        self[thing] = n = len(self)
-        return n
-
-
 def _slices(text: bytes) -> Iterator[bytes]:
     """The text in parts that end where a piece ends."""
     start = 0
@@ -70,27 +61,29 @@ def _slices(text: bytes) -> Iterator[bytes]:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[str], np.ndarray, np.ndarray]]:
     """(words, languages, word number per place, language number per place); word 0 ends a piece."""
-    words, langs = _Numbers({b".": 0}), _Numbers()
-    places: list[np.ndarray] = []
-    owners: list[int] = []
-    held = 0
+    places: list[bytes] = []
+    owners: list[str] = []
+    lengths: list[int] = []
 
     def whole() -> tuple[list[bytes], list[str], np.ndarray, np.ndarray]:
-        chunk = [*words], [*langs], np.concatenate(places), np.repeat(owners, [len(p) for p in places])
-        words.clear(), langs.clear(), places.clear(), owners.clear()
-        words[b"."] = 0
+        words = {word: k for k, word in enumerate(dict.fromkeys([b".", *places]))}
+        langs = {lang: k for k, lang in enumerate(dict.fromkeys(owners))}
+        at = np.fromiter(map(words.__getitem__, places), np.int64, len(places))
+        chunk = [*words], [*langs], at, np.repeat([langs[lang] for lang in owners], lengths)
+        places.clear(), owners.clear(), lengths.clear()
         return chunk
 
     for batch in batches:
         for text, lang in zip(batch.column(0).cast(pa.large_binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
             for part in _slices((text or b"").translate(PLAIN)):
-                places.append(np.array([*map(words.__getitem__, part.replace(b".", b" . ").split()), 0], np.int64))
-                owners.append(langs[lang])
-                held += len(places[-1])
-                if held > CHUNK:
+                before = len(places)
+                places += part.replace(b".", b" . ").split()
+                places.append(b".")
+                owners.append(lang)
+                lengths.append(len(places) - before)
+                if len(places) > CHUNK:
                     yield whole()
-                    held = 0
-    if held:
+    if places:
         yield whole()
 
 
@@ -105,36 +98,32 @@ def _same(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(key, return_index=True, return_counts=True)[1:]
 
 
-def _rows(n: np.ndarray, langs: list[str] | None = None, phrases: list[bytes] | None = None, hashes: np.ndarray | None = None) -> pa.RecordBatch:
-    none = pa.nulls(len(n), pa.string())
-    named = none if phrases is None else pa.array(phrases, pa.binary()).cast(pa.string())
-    keys = pa.nulls(len(n), pa.int64()) if hashes is None else pa.array(hashes.view(np.int64))
-    return pa.record_batch([none if langs is None else pa.array(langs, pa.string()), named, keys, pa.array(n.astype(np.int64))], ["lang", "phrase", "hash", "n"])
-
-
-def _dealt(rows: pa.RecordBatch, parts: np.ndarray, packed: list[tuple[bytes, bytes]] | None = None) -> pa.RecordBatch:
-    sides = [pa.nulls(len(parts), pa.binary())] * 2 if packed is None else [pa.array(side, pa.binary()) for side in zip(*packed, strict=True)]
-    return pa.record_batch([*rows.columns, pa.array(parts.astype(np.int32)), *sides], [*rows.schema.names, "part", "hashes", "counts"])
-
-
-def _border(hashes: np.ndarray, bits: int) -> pa.RecordBatch:
-    """The counts of ``hashes``, one row for each value of their first ``bits``."""
-    hashes, n = np.unique(hashes, return_counts=True)
+def _packed(hashes: np.ndarray, n: np.ndarray, bits: int, lang: str | None = None, names: list[bytes] | None = None) -> pa.RecordBatch:
+    """Counts of phrases in the order of their hashes, one row for each value of the hashes' first ``bits``."""
     parts = hashes >> np.uint64(64 - bits)
-    cuts = np.flatnonzero(np.diff(parts)) + 1
-    packed = [(planes(h), planes(k)) for h, k in zip(np.split(hashes, cuts), np.split(n.astype(np.int64), cuts), strict=True)]
-    return _dealt(_rows(np.zeros(len(packed))), parts[np.append(0, cuts)], packed)
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(hashes)]
+    spans = [*zip(cuts, cuts[1:], strict=False)]
+    return pa.record_batch(
+        [
+            pa.array(parts[cuts[:-1]].astype(np.int32)),
+            pa.array([lang] * len(spans), pa.string()),
+            pa.array([names and b"\n".join(names[i:j]) for i, j in spans], pa.binary()),
+            pa.array([planes(hashes[i:j]) for i, j in spans], pa.binary()),
+            pa.array([planes(n[i:j].astype(np.int64)) for i, j in spans], pa.binary()),
+        ],
+        ["part", "lang", "names", "hashes", "counts"],
+    )
 
 
 def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int, bits: int) -> Iterator[pa.RecordBatch]:
-    """Counts of wanted phrases (lang, phrase, hash) and of the border (packed); in the first pass also of all words, as ''."""
+    """Counts of wanted phrases by language and words, and of the border; in the first pass also of all words, as ''."""
     for words, langs, at, owner in _chunks(batches):
         of_word = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
         of_lang = np.array([xxhash.xxh64_intdigest(x, 1) for x in langs], np.uint64)
         inside = at > 0
         if now.first:
-            total = np.bincount(owner[inside], minlength=len(langs))
-            yield _dealt(_rows(total, langs, [b""] * len(langs)), np.zeros(len(langs)))
+            for lang, total in zip(langs, np.bincount(owner[inside], minlength=len(langs)), strict=True):
+                yield _packed(np.zeros(1, np.uint64), np.array([total]), bits, lang, [b""])
         single = mixed(of_word[at] ^ of_lang[owner])
         keys, valid = single, inside
         known, fresh = np.ones(len(at) + 1, bool), np.full(len(at) + 1, now.first)
@@ -151,50 +140,63 @@ def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int, bits: i
                 if len(found := np.flatnonzero(fresh)):
                     first, n = _same([owner[found], *(at[found + j] for j in range(k))])
                     spots = found[first]
-                    parts = [[words[w] for w in at[spots + j].tolist()] for j in range(k)]
-                    rows = _rows(n, [langs[x] for x in owner[spots].tolist()], [*map(b" ".join, zip(*parts, strict=True))], keys[spots])
-                    yield _dealt(rows, keys[spots] >> np.uint64(64 - bits))
+                    order = np.lexsort((keys[spots], owner[spots]))
+                    spots, n = spots[order], n[order]
+                    names = [*map(b" ".join, zip(*([words[w] for w in at[spots + j].tolist()] for j in range(k)), strict=True))]
+                    cuts = [0, *(np.flatnonzero(np.diff(owner[spots])) + 1).tolist(), len(spots)]
+                    for i, j in zip(cuts, cuts[1:], strict=False):
+                        yield _packed(keys[spots[i:j]], n[i:j], bits, langs[owner[spots[i]]], names[i:j])
+                if not now.first:
+                    # An expansion counts all that failures may open, of any length, so that one pass closes it.
+                    known, fresh = known | border, fresh | border
             else:
                 known = fresh = valid
             rare.append(keys[border])
         if sum(map(len, rare)):
-            yield _border(np.concatenate(rare), bits)
+            yield _packed(*np.unique(np.concatenate(rare), return_counts=True), bits)
 
 
-def _summed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """The border's hashes that occur ``least`` times, from rows that come part by part; other counts as they are."""
-    part, held, hashes, counts = None, 0, [], []
+def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """What occurs ``least`` times, and the numbers of all words, from packed rows that come part by part."""
+    border: list[tuple[np.ndarray, np.ndarray]] = []
+    named: dict[tuple[str, bytes], list[int]] = {}
+    part, held = None, 0
 
     def merge() -> None:
-        h, n = np.concatenate(hashes), np.concatenate(counts)
+        h, n = (np.concatenate(side) for side in zip(*border, strict=True))
         order = np.argsort(h)
         h = h[order]
         starts = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-        hashes[:], counts[:] = [h[starts]], [np.add.reduceat(n[order], starts)]
-
-    def frequent() -> pa.RecordBatch:
-        merge()
-        (h,), (n,) = hashes, counts
-        hashes.clear(), counts.clear()
-        return _rows(n[n >= least], hashes=h[n >= least])
+        border[:] = [(h[starts], np.add.reduceat(n[order], starts))]
+
+    def rows() -> pa.RecordBatch:
+        found = [(lang, name.decode(), h, n) for (lang, name), (h, n) in named.items() if n >= least or not name]
+        if border:
+            merge()
+            h, n = border[0]
+            found += [(None, None, *pair) for pair in zip(h[n >= least].view(np.int64).tolist(), n[n >= least].tolist(), strict=True)]
+        border.clear(), named.clear()
+        kinds = {"lang": pa.string(), "phrase": pa.string(), "hash": pa.int64(), "n": pa.int64()}
+        return pa.record_batch([pa.array([row[k] for row in found], kind) for k, kind in enumerate(kinds.values())], [*kinds])
 
     for batch in batches:
-        packed = batch.column("hashes").is_valid()
-        yield batch.filter(pc.invert(packed)).select(["lang", "phrase", "hash", "n"])
-        rows = batch.filter(packed).select(["part", "hashes", "counts"])
-        for now, h, n in zip(*(c.to_pylist() for c in rows.columns), strict=True):
-            if now != part and hashes:
-                yield frequent()
+        for now, lang, names, hashes, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if now != part and part is not None:
+                yield rows()
                 held = 0
             part = now
-            hashes.append(from_planes(h, np.uint64))
-            counts.append(from_planes(n, np.int64))
-            held += len(hashes[-1])
+            h, n = from_planes(hashes, np.uint64 if names is None else np.int64), from_planes(counts, np.int64)
+            if names is not None:
+                for name, key, count in zip(names.split(b"\n"), h.tolist(), n.tolist(), strict=True):
+                    named.setdefault((lang, name), [key, 0])[1] += count
+                continue
+            border.append((h, n))
+            held += len(h)
             if held > HELD:
                 merge()
                 held = 0
-    if hashes:
-        yield frequent()
+    if part is not None:
+        yield rows()
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -211,14 +213,12 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
 
     def counts(of: DataFrame, now: Pass, atleast: int, label: str) -> DataFrame:
         shared = spark.sparkContext.broadcast(now)
-        dealt = of.mapInArrow(lambda batches: _counted(batches, shared.value, longest, bits), DEALT)
-        dealt = dealt.repartition(tasks, "part").sortWithinPartitions("part")
-        rows = dealt.mapInArrow(lambda batches: _summed(batches, atleast), COUNTS)
-        total = rows.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n"))
-        return stored(total.where((F.col("n") >= atleast) | (F.col("phrase") == "")), label)
+        packed = of.mapInArrow(lambda batches: _counted(batches, shared.value, longest, bits), PACKED)
+        dealt = packed.repartition(tasks, "part").sortWithinPartitions("part")
+        return stored(dealt.mapInArrow(lambda batches: _frequent(batches, atleast), COUNTS), label)
 
     def hashes(found: DataFrame) -> DataFrame:
-        return found.where("hash is not null").select(F.lit(0).alias("shard"), F.col("hash").alias("key"))
+        return found.where("phrase is null or phrase != ''").select(F.lit(0).alias("shard"), F.col("hash").alias("key"))
 
     known = wanted = hashes(counts(texts.sample(SAMPLED, seed=1), Pass(), PROPOSED, "proposed"))
     passes: list[DataFrame] = []
