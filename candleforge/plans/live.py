@@ -25,6 +25,7 @@ from candleforge.sources.tables import read_stream, read_table
 from candleforge.streaming.consumer import ConsumerPaths, TickConsumer
 from candleforge.streaming import recovery
 from candleforge.streaming.producer import TickProducer
+from candleforge.streaming.trades import TradeLoader
 
 LIVE_OUTPUT = ["exchange", "symbol", "interval", "open_time", "close_time", "open", "high", "low", "close",
                "volume", "quote_volume", "trade_count", "is_closed"]
@@ -61,6 +62,13 @@ def tick_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trade_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that the live feed reports, each once however often the feed repeats it."""
+    loader = TradeLoader(spark, new_work_dir(spark, "trades"))
+    loader.start(read_stream(spark, data_dir, "ws_frames"), available_now=True)
+    return loader.trades()
+
+
 # -- tick topic (batch forms) -------------------------------------------------
 
 def _records(spark, data_dir) -> DataFrame:
