@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from candleforge.llm.tables import read_table, stored
 
 #: The share of documents in the sample; a phrase is proposed if it occurs there this often.
 SAMPLED, PROPOSED = 1 / 16, 2
-#: Words that a task looks at together, and bytes of a text that it splits at once.
-CHUNK, SLICE = 1 << 20, 1 << 22
+#: Bytes of texts that a task looks at together, and of a text that it splits at once.
+CHUNK, SLICE = 1 << 23, 1 << 22
 #: Border hashes that a task sums up at once.
 HELD = 1 << 22
 COUNTS = "lang string, phrase string, hash long, n long"
@@ -61,29 +62,29 @@ def _slices(text: bytes) -> Iterator[bytes]:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[str], np.ndarray, np.ndarray]]:
     """(words, languages, word number per place, language number per place); word 0 ends a piece."""
-    places: list[bytes] = []
+    pieces: list[bytes] = []
     owners: list[str] = []
-    lengths: list[int] = []
+    held = 0
 
     def whole() -> tuple[list[bytes], list[str], np.ndarray, np.ndarray]:
-        words = {word: k for k, word in enumerate(dict.fromkeys([b".", *places]))}
+        # A piece end in front gets number 0.
+        found = pc.ascii_split_whitespace(pa.array([b".", *pieces], pa.large_binary()).cast(pa.large_string()))
+        numbered = found.flatten().dictionary_encode()
         langs = {lang: k for k, lang in enumerate(dict.fromkeys(owners))}
-        at = np.fromiter(map(words.__getitem__, places), np.int64, len(places))
-        chunk = [*words], [*langs], at, np.repeat([langs[lang] for lang in owners], lengths)
-        places.clear(), owners.clear(), lengths.clear()
-        return chunk
+        owner = np.repeat([langs[lang] for lang in (owners[0], *owners)], np.diff(found.offsets.to_numpy()))
+        pieces.clear(), owners.clear()
+        return numbered.dictionary.cast(pa.large_binary()).to_pylist(), [*langs], numbered.indices.to_numpy().astype(np.int64), owner
 
     for batch in batches:
         for text, lang in zip(batch.column(0).cast(pa.large_binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
             for part in _slices((text or b"").translate(PLAIN)):
-                before = len(places)
-                places += part.replace(b".", b" . ").split()
-                places.append(b".")
+                pieces.append((part.replace(b".", b" . ") + b" .").strip())
                 owners.append(lang)
-                lengths.append(len(places) - before)
-                if len(places) > CHUNK:
+                held += len(part)
+                if held > CHUNK:
                     yield whole()
-    if places:
+                    held = 0
+    if pieces:
         yield whole()
 
 
