@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,9 @@ CHUNK, SLICE = 1 << 23, 1 << 22
 #: Border hashes that a task sums up at once.
 HELD = 1 << 22
 COUNTS = "lang string, phrase string, hash long, n long"
-#: Counts packed by the first bits of their phrases' hashes. The border has no names, which are joined by line breaks.
-PACKED = "part int, lang string, names binary, hashes binary, counts binary"
+#: Counts packed for the task that sums them up. Names are a language (as in a URL) and its phrase, joined by line breaks;
+#: the border has none.
+PACKED = "part int, names binary, hashes binary, counts binary"
 #: A-Z to lower case, marks that end a piece to full stops, tabs to spaces.
 PLAIN = bytes(ord(".") if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -99,32 +101,34 @@ def _same(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(key, return_index=True, return_counts=True)[1:]
 
 
-def _packed(hashes: np.ndarray, n: np.ndarray, bits: int, lang: str | None = None, names: list[bytes] | None = None) -> pa.RecordBatch:
-    """Counts of phrases in the order of their hashes, one row for each value of the hashes' first ``bits``."""
-    parts = hashes >> np.uint64(64 - bits)
+def _packed(hashes: np.ndarray, n: np.ndarray, tasks: int, names: list[bytes] | None = None) -> pa.RecordBatch:
+    """Counts of phrases in the order of their hashes, one row for each of the ``tasks`` that has any."""
+    parts = ((hashes >> np.uint64(32)) * np.uint64(tasks)) >> np.uint64(32)
     cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(hashes)]
     spans = [*zip(cuts, cuts[1:], strict=False)]
     return pa.record_batch(
         [
             pa.array(parts[cuts[:-1]].astype(np.int32)),
-            pa.array([lang] * len(spans), pa.string()),
             pa.array([names and b"\n".join(names[i:j]) for i, j in spans], pa.binary()),
             pa.array([planes(hashes[i:j]) for i, j in spans], pa.binary()),
             pa.array([planes(n[i:j].astype(np.int64)) for i, j in spans], pa.binary()),
         ],
-        ["part", "lang", "names", "hashes", "counts"],
+        ["part", "names", "hashes", "counts"],
     )
 
 
-def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int, bits: int) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int, tasks: int) -> Iterator[pa.RecordBatch]:
     """Counts of wanted phrases by language and words, and of the border; in the first pass also of all words, as ''."""
     for words, langs, at, owner in _chunks(batches):
         of_word = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
         of_lang = np.array([xxhash.xxh64_intdigest(x, 1) for x in langs], np.uint64)
+        tags = [quote(lang).encode() for lang in langs]
         inside = at > 0
+        names: list[bytes] = []
+        named: list[tuple[np.ndarray, np.ndarray]] = []
         if now.first:
-            for lang, total in zip(langs, np.bincount(owner[inside], minlength=len(langs)), strict=True):
-                yield _packed(np.zeros(1, np.uint64), np.array([total]), bits, lang, [b""])
+            names += tags
+            named.append((of_lang, np.bincount(owner[inside], minlength=len(langs))))
         single = mixed(of_word[at] ^ of_lang[owner])
         keys, valid = single, inside
         known, fresh = np.ones(len(at) + 1, bool), np.full(len(at) + 1, now.first)
@@ -141,63 +145,55 @@ def _counted(batches: Iterator[pa.RecordBatch], now: Pass, longest: int, bits: i
                 if len(found := np.flatnonzero(fresh)):
                     first, n = _same([owner[found], *(at[found + j] for j in range(k))])
                     spots = found[first]
-                    order = np.lexsort((keys[spots], owner[spots]))
-                    spots, n = spots[order], n[order]
-                    names = [*map(b" ".join, zip(*([words[w] for w in at[spots + j].tolist()] for j in range(k)), strict=True))]
-                    cuts = [0, *(np.flatnonzero(np.diff(owner[spots])) + 1).tolist(), len(spots)]
-                    for i, j in zip(cuts, cuts[1:], strict=False):
-                        yield _packed(keys[spots[i:j]], n[i:j], bits, langs[owner[spots[i]]], names[i:j])
+                    phrase = [[words[w] for w in at[spots + j].tolist()] for j in range(k)]
+                    names += map(b" ".join, zip([tags[o] for o in owner[spots].tolist()], *phrase, strict=True))
+                    named.append((keys[spots], n))
                 if not now.first:
                     # An expansion counts all that failures may open, of any length, so that one pass closes it.
                     known, fresh = known | border, fresh | border
             else:
                 known = fresh = valid
             rare.append(keys[border])
+        if names:
+            hashes, n = map(np.concatenate, zip(*named, strict=True))
+            order = np.argsort(hashes)
+            yield _packed(hashes[order], n[order], tasks, [names[k] for k in order.tolist()])
         if sum(map(len, rare)):
-            yield _packed(*np.unique(np.concatenate(rare), return_counts=True), bits)
+            yield _packed(*np.unique(np.concatenate(rare), return_counts=True), tasks)
 
 
 def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """What occurs ``least`` times, and the numbers of all words, from packed rows that come part by part."""
-    border: list[tuple[np.ndarray, np.ndarray]] = []
-    named: dict[tuple[str, bytes], list[int]] = {}
-    part, held = None, 0
+    """What occurs ``least`` times, and the numbers of all words, from the packed rows of one task."""
+    border: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    named: dict[bytes, list[int]] = {}
+    held = 0
 
     def merge() -> None:
-        h, n = (np.concatenate(side) for side in zip(*border, strict=True))
+        h, n = map(np.concatenate, zip(*border, strict=True))
         order = np.argsort(h)
         h = h[order]
-        starts = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-        border[:] = [(h[starts], np.add.reduceat(n[order], starts))]
-
-    def rows() -> pa.RecordBatch:
-        found = [(lang, name.decode(), h, n) for (lang, name), (h, n) in named.items() if n >= least or not name]
-        if border:
-            merge()
-            h, n = border[0]
-            found += [(None, None, *pair) for pair in zip(h[n >= least].view(np.int64).tolist(), n[n >= least].tolist(), strict=True)]
-        border.clear(), named.clear()
-        kinds = {"lang": pa.string(), "phrase": pa.string(), "hash": pa.int64(), "n": pa.int64()}
-        return pa.record_batch([pa.array([row[k] for row in found], kind) for k, kind in enumerate(kinds.values())], [*kinds])
+        starts = np.flatnonzero(np.append(True, h[1:] != h[:-1])[: len(h)])
+        border[:] = [(h[starts], np.add.reduceat(n[order], starts) if len(h) else n)]
 
     for batch in batches:
-        for now, lang, names, hashes, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if now != part and part is not None:
-                yield rows()
-                held = 0
-            part = now
+        for names, hashes, counts in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
             h, n = from_planes(hashes, np.uint64 if names is None else np.int64), from_planes(counts, np.int64)
             if names is not None:
                 for name, key, count in zip(names.split(b"\n"), h.tolist(), n.tolist(), strict=True):
-                    named.setdefault((lang, name), [key, 0])[1] += count
+                    named.setdefault(name, [key, 0])[1] += count
                 continue
             border.append((h, n))
             held += len(h)
             if held > HELD:
                 merge()
                 held = 0
-    if part is not None:
-        yield rows()
+    merge()
+    h, n = border[0]
+    parted = [(*name.decode().partition(" "), h, n) for name, (h, n) in named.items()]
+    found = [(unquote(lang), phrase, h, n) for lang, _, phrase, h, n in parted if n >= least or not phrase]
+    found += [(None, None, *pair) for pair in zip(h[n >= least].view(np.int64).tolist(), n[n >= least].tolist(), strict=True)]
+    kinds = {"lang": pa.string(), "phrase": pa.string(), "hash": pa.int64(), "n": pa.int64()}
+    yield pa.record_batch([pa.array([row[k] for row in found], kind) for k, kind in enumerate(kinds.values())], [*kinds])
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -210,13 +206,11 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> Data
     spark = docs.sparkSession
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
-    bits = (8 * tasks).bit_length()
 
     def counts(of: DataFrame, now: Pass, atleast: int, label: str) -> DataFrame:
         shared = spark.sparkContext.broadcast(now)
-        packed = of.mapInArrow(lambda batches: _counted(batches, shared.value, longest, bits), PACKED)
-        dealt = packed.repartition(tasks, "part").sortWithinPartitions("part")
-        return stored(dealt.mapInArrow(lambda batches: _frequent(batches, atleast), COUNTS), label)
+        packed = of.mapInArrow(lambda batches: _counted(batches, shared.value, longest, tasks), PACKED)
+        return stored(packed.repartitionById(tasks, F.col("part")).mapInArrow(lambda batches: _frequent(batches, atleast), COUNTS), label)
 
     def hashes(found: DataFrame) -> DataFrame:
         return found.where("phrase is null or phrase != ''").select(F.lit(0).alias("shard"), F.col("hash").alias("key"))
