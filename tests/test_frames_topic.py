@@ -124,3 +124,26 @@ def test_topic_decode_and_dead_letters(spark):
                                                   4: "schema_validation_error", 5: "decode_error", 6: "decode_error",
                                                   7: "decode_error", 8: "schema_validation_error"}
     assert dead[5][1] == ""
+
+
+def test_repeated_extra_keys_are_ignored_and_broken_json_is_not(spark):
+    # Made-up frames: an unknown key given twice at each level, and the same frame broken in several ways.
+    k = '"s":"ABCUSDT","i":"1m","t":60000,"T":119999,"o":"1","h":2.5,"l":"1","c":"2","v":"3","q":"4","n":5,"x":true'
+    twice = '{"z":1,"z":2,"data":{"e":"kline","E":7,"y":1,"y":[{}],"k":{%s,"B":"0","B":"1"}}}' % k
+    frames = [
+        (twice, "tick"),
+        (twice[:-1], "json_decode_error"),
+        (twice.replace('"z":2', "'z':2"), "json_decode_error"),
+        (twice.replace('"z":2', '"z":NaN'), "json_decode_error"),
+        (twice.replace('"n":5', '"n":5.5'), "schema_validation_error"),
+        (twice.replace('"T":119999,', ""), "schema_validation_error"),
+        (twice.replace('"i":"1m"', '"i":1'), "schema_validation_error"),
+        (twice.replace('"kline"', '"trade"'), "skipped"),
+        ('{"a":1,"a":2}', "skipped"),
+    ]
+    rows = [(i, 1, None, text.encode()) for i, (text, _) in enumerate(frames)]
+    df = spark.createDataFrame(rows, "frame_id long, conn_id int, received_at timestamp, payload binary")
+    got = {r["frame_id"]: r["outcome"] for r in fr.classify_frames(df).collect()}
+    assert [got[i] for i in range(len(frames))] == [outcome for _, outcome in frames]
+    tick = fr.parse_ticks(df).first()
+    assert (tick["symbol"], tick["open_time"], tick["close_time"], tick["high"], tick["trade_count"], tick["ts"]) == ("ABC/USDT", 60000, 119999, 2.5, 5, 7)
