@@ -58,3 +58,24 @@ def test_a_backfill_returns_the_loaded_candles_without_decoding_again(spark, scr
     assert not [f for f in out.inputFiles() if "kline_pages" in f]
     rows = out.collect()
     assert len(rows) == 160 and {(r["symbol"], r["ingested_at"], r["trade_count"]) for r in rows} == {("KORA/USDT", FETCHED, 0)}
+
+
+def test_a_day_of_bronze_or_silver_is_one_file_however_many_tasks_made_its_rows(spark, scratch):
+    landed(spark, scratch, range(20_000, 20_004))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ingest.backfill(spark, scratch, scratch + "/work")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for table in ("bronze", "silver"):
+        days = [path for path in os.scandir(f"{scratch}/work/{table}") if path.is_dir()]
+        assert [len([f for f in os.listdir(day) if f.endswith(".parquet")]) for day in days] == [1, 1, 1, 1]
+
+
+def test_only_a_lake_that_has_rows_is_staged(spark, scratch):
+    schema = "exchange string, symbol string, interval string, open_time long, request_symbol string, _partition_date date"
+    rows = spark.createDataFrame([("corvex", "A/B", "1m", t, "AB", dt.date(2026, 9, 2)) for t in range(5)], schema)
+    lake.lake_merge(rows, scratch + "/lake", scratch + "/staging")
+    assert not os.path.exists(scratch + "/staging")
+    lake.lake_merge(rows, scratch + "/lake", scratch + "/staging")
+    assert os.path.exists(scratch + "/staging") and spark.read.parquet(scratch + "/lake").count() == 5
